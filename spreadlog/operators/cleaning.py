@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlog.functions.columns import missing_to_null, strict_date, to_amount, to_grouped_amount
@@ -31,11 +31,10 @@ def nulled(raw: DataFrame) -> DataFrame:
     return raw.withColumns({c: missing_to_null(c) for c in ALIGNED_COLUMNS if c in raw.columns})
 
 
-def typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Steps 1-5 without the symbol filter: one typed row per raw line."""
-    n = nulled(raw)
+def typed_columns() -> dict[str, Column]:
+    """Record columns as expressions over missing-marker-free raw text (steps 2-5)."""
     parts = F.split(F.col("strikes"), "/")
-    cols = {
+    return {
         "date": strict_date("date"),
         "timestamp": F.col("timestamp"),
         "symbol": F.trim(F.col("symbol")),
@@ -50,7 +49,12 @@ def typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "total_paper_profit": to_grouped_amount("total_paper_profit"),
         "file_name": F.col("file_name"),
     }
-    return n.select(*[cols[c].alias(c) for c in RECORD_COLUMNS], *keep)
+
+
+def typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Steps 1-5 without the symbol filter: one typed row per raw line."""
+    cols = typed_columns()
+    return nulled(raw).select(*[cols[c].alias(c) for c in RECORD_COLUMNS], *keep)
 
 
 def clean_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -111,3 +115,46 @@ SELECT
 FROM raw
 WHERE {_n('symbol')} IS NOT NULL
 """
+
+
+_ALIGNED_SQL = """
+  SELECT date, timestamp, symbol, expiry, strikes, buy_low_ce, sell_high_ce, buy_high_pe,
+         sell_low_pe, net_exec_cost, theoretical_value, irr_tier, target_mismatch,
+         profit_per_share, total_paper_profit, CAST(NULL AS VARCHAR) AS lot_size, file_name
+  FROM trade_log
+  UNION ALL
+  SELECT date, timestamp, symbol, expiry, strikes, buy_low_ce, sell_high_ce, buy_high_pe,
+         sell_low_pe, net_exec_cost, CAST(NULL AS VARCHAR) AS theoretical_value, irr_tier,
+         CAST(NULL AS VARCHAR) AS target_mismatch, profit_per_share, total_paper_profit,
+         lot_size, file_name
+  FROM trade_log_legacy
+"""
+
+# Reference SQL (DuckDB): raw lines of both tables aligned by column name.
+ALIGN_LOG_FILES_SQL = _ALIGNED_SQL
+
+_ALL = [
+    "date", "timestamp", "symbol", "expiry", "strikes", "buy_low_ce", "sell_high_ce",
+    "buy_high_pe", "sell_low_pe", "net_exec_cost", "theoretical_value", "irr_tier",
+    "target_mismatch", "profit_per_share", "total_paper_profit", "lot_size", "file_name",
+]
+
+# Reference SQL (DuckDB): every aligned line with its text (raw), its text
+# after missing markers (n_*) and its typed value (t_*).
+TYPED_LINES_SQL = f"""
+SELECT {", ".join(_ALL)},
+  {", ".join(f"{_n(c)} AS n_{c}" for c in _ALL)},
+  {_date_sql('date')} AS t_date,
+  {_date_sql('expiry')} AS t_expiry,
+  trim({_n('symbol')}, ' ') AS t_symbol,
+  TRY_CAST(split_part({_n('strikes')}, '/', 1) AS DECIMAL(18,6)) AS t_strike_low,
+  TRY_CAST(split_part({_n('strikes')}, '/', 2) AS DECIMAL(18,6)) AS t_strike_high,
+  TRY_CAST({_n('buy_low_ce')} AS DECIMAL(18,6)) AS t_buy_low_ce,
+  TRY_CAST({_n('sell_high_ce')} AS DECIMAL(18,6)) AS t_sell_high_ce,
+  TRY_CAST({_n('buy_high_pe')} AS DECIMAL(18,6)) AS t_buy_high_pe,
+  TRY_CAST({_n('sell_low_pe')} AS DECIMAL(18,6)) AS t_sell_low_pe,
+  TRY_CAST({_n('net_exec_cost')} AS DECIMAL(18,6)) AS t_net_exec_cost,
+  TRY_CAST({_n('profit_per_share')} AS DECIMAL(18,6)) AS t_profit_per_share,
+  TRY_CAST(replace({_n('total_paper_profit')}, ',', '') AS DECIMAL(18,6)) AS t_total_paper_profit
+FROM ({_ALIGNED_SQL}) a
+"""

@@ -9,10 +9,16 @@ defaults of the underlying operator.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadlog.operators import cleaning, rankings, reports, signals, timeline
-from spreadlog.sources.raw import read_raw_tables
+from spreadlog.operators import cleaning, quality, rankings, reports, signals, timeline
+from spreadlog.plans import loading
+from spreadlog.session import fresh_folder
+from spreadlog.sources import export, store
+from spreadlog.sources.raw import raw_lines, read_raw_tables
+from spreadlog.sources.store import TradeStore, layout_for_lookups
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +200,72 @@ def daily_symbol_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strike_pair_signal_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.strike_pair_signal_profit(signals.trade_signals(records(spark, data_dir)))
+
+
+# Raw lines and data quality
+
+def align_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_lines(spark, data_dir)
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_audit(raw_lines(spark, data_dir))
+
+
+def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_raw_rows(raw_lines(spark, data_dir))
+
+
+def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_row_report(raw_lines(spark, data_dir))
+
+
+def oversize_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.oversize_value_check(cleaning.clean_records(raw_lines(spark, data_dir)))
+
+
+def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.symbol_spelling_variants(records(spark, data_dir))
+
+
+# Loading, storage and exports.  These write to fresh folders under the
+# session's checkpoint directory and return what was written, read back.
+
+# Load time stamped on new rows, fixed so that repeated runs give equal rows.
+LOAD_TIME = dt.datetime(2024, 7, 1, 18, 0, 0)
+
+
+def _store(spark: SparkSession, data_dir: str) -> TradeStore:
+    base = f"{data_dir.rstrip('/')}/trade_records.parquet"
+    return TradeStore(spark, fresh_folder(spark, "store"), base=[base])
+
+
+def load_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_trade_files(_store(spark, data_dir), read_raw_tables(spark, data_dir),
+                                    LOAD_TIME)
+
+
+def resume_trade_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.resume_trade_load(_store(spark, data_dir), read_raw_tables(spark, data_dir),
+                                     LOAD_TIME)
+
+
+def symbol_summary_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.symbol_summary(load_trade_files(spark, data_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_folder(spark, "quarantine")
+    quality.quarantine_bad_rows(raw_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = layout_for_lookups(records(spark, data_dir), fresh_folder(spark, "lookup"))
+    return store.lookup_records(spark, path)
+
+
+def export_signal_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_folder(spark, "signals")
+    export.export_signal_files(signals.trade_signals(records(spark, data_dir)), path)
+    return export.read_signal_files(spark, path)
