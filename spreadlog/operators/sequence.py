@@ -23,6 +23,8 @@ minute of one symbol's trading day, and blocks hold ``block_rows`` trades.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,11 +32,14 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 CHUNK_CHARS = 5
 
 
-def with_trade_index(records: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def with_trade_index(
+    records: DataFrame, chunk_chars: int = CHUNK_CHARS, tiebreak: Sequence[str] = ("id",)
+) -> DataFrame:
     """Adds ``trade_index``: zero-based position in the symbol's trade order.
 
-    Trade order is date, time of day as text, id, ascending with NULL date or
-    time last; the symbol is compared as stored text and NULL is a series.
+    Trade order is date, time of day as text, then the ``tiebreak`` columns
+    (the record id by default), ascending with NULL date or time last; the
+    symbol is compared as stored text and NULL is a series.
     """
     chunk = F.struct(
         F.col("symbol").alias("s"),
@@ -51,7 +56,7 @@ def with_trade_index(records: DataFrame, chunk_chars: int = CHUNK_CHARS) -> Data
     starts = sizes.select("_chunk", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
     within = F.row_number().over(
         Window.partitionBy("_chunk").orderBy(
-            F.col("timestamp").asc_nulls_last(), F.col("id").asc_nulls_last()
+            F.col("timestamp").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]
         )
     )
     return (

@@ -74,14 +74,16 @@ def sequence_signals(
     previous_signal: bool = False,
     direction: bool = False,
     previous_profit: bool = False,
+    tiebreak: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Adds ``trade_index`` and, per window w, ``_sd{w}``, ``_sig{w}`` (and on request
     ``_dir{w}``, the change of the deviation, and ``_prev{w}``, the previous trade's
-    signal), plus ``_prev_pps`` when ``previous_profit`` is set.
+    signal), plus ``_prev_pps`` when ``previous_profit`` is set.  ``tiebreak`` names
+    the columns ordering trades with equal date and time (the record id by default).
     """
     windows = list(windows)
     halo = max(windows) + (1 if (previous_signal or direction) else 0)
-    framed = with_halo(with_trade_index(records), halo, block_rows)
+    framed = with_halo(with_trade_index(records, tiebreak=tiebreak), halo, block_rows)
     cols: dict[str, Column] = {}
     for w in windows:
         cols.update(_window_columns(w))

@@ -13,12 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadlog.operators import cleaning, quality, rankings, reports, signals, timeline
-from spreadlog.plans import loading
+from spreadlog.operators import approx, cleaning, quality, rankings, reports, signals, timeline
+from spreadlog.plans import loading, runs
 from spreadlog.session import fresh_folder
 from spreadlog.sources import export, store
 from spreadlog.sources.raw import raw_lines, read_raw_tables
 from spreadlog.sources.store import TradeStore, layout_for_lookups
+from spreadlog.streaming import jobs
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,3 +270,78 @@ def export_signal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_folder(spark, "signals")
     export.export_signal_files(signals.trade_signals(records(spark, data_dir)), path)
     return export.read_signal_files(spark, path)
+
+
+# Multi-output runs
+
+def signal_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.signal_analysis_run(records(spark, data_dir), fresh_folder(spark, "signal-run"))
+
+
+def chart_data_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.chart_data_run(records(spark, data_dir), fresh_folder(spark, "charts"))
+
+
+def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.report_batch_run(records(spark, data_dir), fresh_folder(spark, "reports"))
+
+
+# Approximate percentiles
+
+def profit_percentile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.profit_percentile_approx(records(spark, data_dir))
+
+
+def profit_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.profit_quantiles_approx(records(spark, data_dir))
+
+
+# Streaming.  The raw tables of ``data_dir`` are read as a stream of arriving
+# files (one file per micro-batch); each job runs until every file present
+# has been processed, then its result is read back.
+
+RAW_GLOB = "trade_log*.parquet"
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.raw_line_stream(spark, data_dir, glob=RAW_GLOB, files_per_batch=1)
+
+
+def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _store(spark, data_dir)
+    jobs.stream_load_records(
+        _raw_stream(spark, data_dir), target, fresh_folder(spark, "stream-load-checkpoint")
+    ).awaitTermination()
+    return target.read()
+
+
+def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream-summary")
+    jobs.stream_symbol_summary(
+        _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-summary-checkpoint")
+    ).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_cumulative_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream-cumulative")
+    jobs.stream_cumulative_profit(
+        _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-cumulative-checkpoint")
+    ).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream-signals")
+    jobs.stream_trade_signals(
+        _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-signals-checkpoint")
+    ).awaitTermination()
+    return jobs.read_stream_signals(spark, out)
+
+
+def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream-hourly")
+    jobs.stream_hourly_windows(
+        _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-hourly-checkpoint")
+    ).awaitTermination()
+    return spark.read.parquet(out)
