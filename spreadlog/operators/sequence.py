@@ -15,7 +15,9 @@ task would hold a large share of the data.  Instead:
    series into equal blocks.  The last ``halo`` trades of a block are copied
    into the next block, so a window looking back at most ``halo`` trades
    sees everything it needs inside one (symbol, block) partition.  Copies
-   are flagged ``_own = false`` and removed after the windows ran.
+   are flagged ``_own = false`` and removed after the windows ran.  (Blocks
+   smaller than the halo also work: a trade is then copied into every block
+   that looks back at it.)
 
 Both shuffles are balanced whatever the symbol skew: chunks hold one
 minute of one symbol's trading day, and blocks hold ``block_rows`` trades.
@@ -69,18 +71,18 @@ def with_trade_index(
 def with_halo(indexed: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Adds ``_blk`` (block the row is placed in) and ``_own`` (its home block).
 
-    Rows among the last ``halo`` of their block are emitted twice: once in
-    their own block and once, as a copy, in the next.
+    A row is also copied into every later block whose trades look back at
+    it: the blocks up to the one holding position ``trade_index + halo``.
+    With ``halo < block_rows`` that is at most one copy.
     """
-    if halo < 0 or halo >= block_rows:
-        raise ValueError("halo must be between 0 and block_rows - 1")
+    if halo < 0 or block_rows < 1:
+        raise ValueError("halo must be >= 0 and block_rows >= 1")
     idx = F.col("trade_index")
     home = F.floor(idx / F.lit(block_rows)).cast("long")
-    tail = F.pmod(idx, F.lit(block_rows)) >= F.lit(block_rows - halo)
-    blocks = F.when(tail, F.array(home, home + 1)).otherwise(F.array(home))
+    last = F.floor((idx + F.lit(halo)) / F.lit(block_rows)).cast("long")
     return (
         indexed.withColumn("_home", home)
-        .withColumn("_blk", F.explode(blocks))
+        .withColumn("_blk", F.explode(F.sequence(home, last)))
         .withColumn("_own", F.col("_blk") == F.col("_home"))
         .drop("_home")
     )

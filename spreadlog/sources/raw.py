@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ def _headers(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, str
         .agg(F.min_by("value", "pos").alias("header"))
     )
     # One row per file: the size of this result is the size of the file listing.
-    return [(r.path, r.header) for r in first_lines.collect()]
+    # File paths come back as URIs; the reader takes them decoded.
+    return [(unquote(r.path), r.header) for r in first_lines.collect()]
 
 
 def scan_csv_folder(

@@ -41,3 +41,31 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in duck(data_dir).execute(sql).fetchall()]
+
+
+def make_records(spark, rows: list[dict]):
+    """A trade_records frame from partial rows; missing columns are filled in.
+
+    Defaults: ids 1, 2, ... in list order, date 2024-01-02, time of day
+    increasing by one second per row, symbol 'AAA'.
+    """
+    import datetime as dt
+
+    from spreadlog.schema import STORE_COLUMNS, STORE_SCHEMA
+
+    out = []
+    for i, r in enumerate(rows):
+        full = {c: None for c in STORE_COLUMNS}
+        full.update({
+            "id": i + 1,
+            "date": dt.date(2024, 1, 2),
+            "timestamp": f"10:{i // 60:02d}:{i % 60:02d}",
+            "symbol": "AAA",
+            "file_name": "f.csv",
+        })
+        full.update(r)
+        for c in ("strike_low", "strike_high", "profit_per_share", "total_paper_profit"):
+            if full[c] is not None and not isinstance(full[c], decimal.Decimal):
+                full[c] = decimal.Decimal(str(full[c]))
+        out.append(tuple(full[c] for c in STORE_COLUMNS))
+    return spark.createDataFrame(out, STORE_SCHEMA)
