@@ -22,8 +22,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadlog.functions.columns import missing_to_null, strict_date, to_amount, to_grouped_amount
-from spreadlog.schema import ALIGNED_COLUMNS, LEG_COLUMNS, NULL_TOKENS, RECORD_COLUMNS
+from spreadlog.functions.columns import (
+    missing_to_null,
+    strict_date,
+    to_amount,
+    to_grouped_amount,
+)
+from spreadlog.schema import (
+    ALIGNED_COLUMNS,
+    HEADER_TO_COLUMN,
+    LEG_COLUMNS,
+    NULL_TOKENS,
+    RECORD_COLUMNS,
+)
 
 
 def nulled(raw: DataFrame) -> DataFrame:
@@ -57,11 +68,47 @@ def typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return nulled(raw).select(*[cols[c].alias(c) for c in RECORD_COLUMNS], *keep)
 
 
+def rename_headers(df: DataFrame) -> DataFrame:
+    """Logger CSV headers to record column names; unknown headers pass through."""
+    return df.withColumnsRenamed({h: c for h, c in HEADER_TO_COLUMN.items() if h in df.columns})
+
+
+def split_strikes(df: DataFrame) -> DataFrame:
+    """``strikes`` 'low/high' to ``strike_low`` and ``strike_high`` (a bad part is NULL)."""
+    parts = F.split(F.col("strikes"), "/")
+    return df.withColumns(
+        {"strike_low": to_amount(F.get(parts, 0)), "strike_high": to_amount(F.get(parts, 1))}
+    ).drop("strikes")
+
+
+def trim_symbol(df: DataFrame) -> DataFrame:
+    """Removes leading and trailing spaces from ``symbol``; tabs and case stay."""
+    return df.withColumn("symbol", F.trim(F.col("symbol")))
+
+
+def parse_dates(df: DataFrame, pattern: str = "dd-MM-yyyy") -> DataFrame:
+    """``date`` and ``expiry`` as strict day-first dates, NULL when invalid."""
+    return df.withColumns({c: strict_date(c, pattern) for c in ("date", "expiry")})
+
+
+def parse_amount(df: DataFrame, column: str = "total_paper_profit") -> DataFrame:
+    """An amount column without digit-grouping commas, as DECIMAL(18,6)."""
+    return df.withColumn(column, to_grouped_amount(column))
+
+
+def drop_missing_symbol(df: DataFrame) -> DataFrame:
+    """Drops rows whose ``symbol`` is NULL; an empty symbol stays."""
+    return df.where(F.col("symbol").isNotNull())
+
+
 def clean_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed trade records: one row per raw line that has a symbol.
 
-    ``keep`` names extra input columns to carry through unchanged (for
-    example the load-order columns of ``sources.raw``).
+    The same rules as ``nulled`` followed by ``split_strikes``,
+    ``trim_symbol``, ``parse_dates``, ``parse_amount`` (and the other
+    amounts) and ``drop_missing_symbol``, fused into one projection and one
+    filter.  ``keep`` names extra input columns to carry through unchanged
+    (for example the load-order columns of ``sources.raw``).
     """
     return typed(raw, keep).where(F.col("symbol").isNotNull())
 

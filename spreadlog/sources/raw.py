@@ -24,7 +24,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlog.schema import ALIGNED_COLUMNS, HEADER_TO_COLUMN
+from spreadlog.operators.cleaning import rename_headers
+from spreadlog.schema import ALIGNED_COLUMNS
 
 ORDER_COLUMNS = ["_source", "_path", "_split", "_line"]
 RAW_TABLES = ("trade_log", "trade_log_legacy")
@@ -120,7 +121,7 @@ def scan_csv_folder(
             .option("inferSchema", False)
             .csv(sorted(paths))
         )
-        df = df.withColumnsRenamed({h: c for h, c in HEADER_TO_COLUMN.items() if h in df.columns})
+        df = rename_headers(df)
         df = df.select(
             *[F.col(f"`{c}`") for c in df.columns],
             source_file_name(F.col("_metadata.file_path")).alias("file_name"),
