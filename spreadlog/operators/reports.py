@@ -189,6 +189,14 @@ def profit_by_symbol(records: DataFrame) -> DataFrame:
     )
 
 
+PROFIT_BY_SYMBOL_SQL = """
+SELECT symbol, CAST(round(sum(total_paper_profit), 2) AS DOUBLE) AS total_profit,
+       '₹' || format('{:,.0f}', CAST(round(sum(total_paper_profit), 2) AS DOUBLE)) AS label
+FROM trade_records GROUP BY symbol
+ORDER BY total_profit DESC NULLS FIRST
+"""
+
+
 def daily_profit(records: DataFrame) -> DataFrame:
     """Daily-trend chart data: paper profit per day and symbol; no rows for idle days."""
     return (

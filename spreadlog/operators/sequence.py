@@ -5,7 +5,8 @@ symbol to one task; one symbol can hold a large share of all trades, so that
 task would hold a large share of the data.  Instead:
 
 1. **Position.**  Trades are cut into small *chunks* that are contiguous in
-   trade order: (symbol, date, first five characters of the time of day).
+   trade order: (symbol, date, first seven characters of the time of day,
+   that is ten seconds of one symbol's trading day).
    Text order of those prefixes agrees with text order of the full time, so
    chunks follow each other in trade order.  Chunk sizes are counted (a
    partial aggregate), a running sum over the small chunk table gives each
@@ -19,8 +20,8 @@ task would hold a large share of the data.  Instead:
    smaller than the halo also work: a trade is then copied into every block
    that looks back at it.)
 
-Both shuffles are balanced whatever the symbol skew: chunks hold one
-minute of one symbol's trading day, and blocks hold ``block_rows`` trades.
+Both shuffles are balanced whatever the symbol skew: chunks hold ten
+seconds of one symbol's trading day, and blocks hold ``block_rows`` trades.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1 << 16
-CHUNK_CHARS = 5
+CHUNK_CHARS = 7
 
 
 def with_trade_index(

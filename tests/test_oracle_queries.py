@@ -20,6 +20,7 @@ ORACLES = {
     "tier_totals": reports.TIER_TOTALS_SQL,
     "session_summary": reports.SESSION_SUMMARY_SQL,
     "daily_profit": reports.DAILY_PROFIT_SQL,
+    "profit_by_symbol": reports.PROFIT_BY_SYMBOL_SQL,
     "profit_by_hour": reports.PROFIT_BY_HOUR_SQL,
     "profit_by_tier": reports.PROFIT_BY_TIER_SQL,
     "expiry_profit_summary": reports.EXPIRY_PROFIT_SUMMARY_SQL,
