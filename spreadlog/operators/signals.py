@@ -40,6 +40,7 @@ from spreadlog.operators.sequence import (
 )
 from spreadlog.operators.reports import avg_sql
 from spreadlog.operators.timeline import with_running_total
+from spreadlog.session import materialize
 
 PPS = "profit_per_share"
 
@@ -284,7 +285,12 @@ def signal_transition_counts(indexed: DataFrame) -> DataFrame:
 
 
 def signal_streaks(indexed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Maximal runs of consecutive trades with one signal: start position and length."""
+    """Maximal runs of consecutive trades with one signal: start position and length.
+
+    A run's start is carried across blocks from a per-block table, which
+    reads the run starts a second time; the run starts are therefore
+    checkpointed once instead of recomputing the signal sequence.
+    """
     starts = indexed.select(
         "symbol",
         "trade_index",
@@ -294,7 +300,7 @@ def signal_streaks(indexed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
             F.col("trade_index"),
         ).alias("_start"),
     )
-    runs = running_max_by_series(starts, "_start", "start_index", block_rows)
+    runs = running_max_by_series(materialize(starts), "_start", "start_index", block_rows)
     return (
         runs.groupBy("symbol", "start_index")
         .agg(F.min("signal").alias("signal"), F.count(F.lit(1)).alias("length"))
