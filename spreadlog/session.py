@@ -7,16 +7,25 @@ cluster names for this purpose.  Each run takes a fresh sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
+    """The shared checkpoint folder of the session.
+
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a session in local mode - one machine, so any local
+    folder is shared - gets a new temporary folder; any other session fails.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="spreadlog-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
