@@ -74,12 +74,11 @@ def sequence_signals(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     previous_signal: bool = False,
     direction: bool = False,
-    previous_profit: bool = False,
     tiebreak: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Adds ``trade_index`` and, per window w, ``_sd{w}``, ``_sig{w}`` (and on request
     ``_dir{w}``, the change of the deviation, and ``_prev{w}``, the previous trade's
-    signal), plus ``_prev_pps`` when ``previous_profit`` is set.  ``tiebreak`` names
+    signal).  ``tiebreak`` names
     the columns ordering trades with equal date and time (the record id by default).
     """
     windows = list(windows)
@@ -88,8 +87,6 @@ def sequence_signals(
     cols: dict[str, Column] = {}
     for w in windows:
         cols.update(_window_columns(w))
-    if previous_profit:
-        cols["_prev_pps"] = F.lag(PPS, 1).over(block_window())
     framed = framed.withColumns(cols)
     framed = framed.withColumns({f"_sig{w}": _signal(F.col(f"_chg{w}")) for w in windows})
     later: dict[str, Column] = {}
