@@ -10,6 +10,7 @@ forces the sequence windows to run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,21 +40,45 @@ def signal_analysis_run(
         f"{out}/signals"
     )
     sig = spark.read.parquet(f"{out}/signals")
-    signals.signal_counts(sig).write.mode("overwrite").parquet(f"{out}/signal_counts")
-    signals.buy_profit_by_tier(sig).write.mode("overwrite").parquet(f"{out}/buy_profit_by_tier")
-    signals.mean_rolling_sd(sig).write.mode("overwrite").parquet(f"{out}/mean_rolling_sd")
-    export_signal_files(sig, f"{out}/export")
+    side = {
+        "signal_counts": signals.signal_counts(sig),
+        "buy_profit_by_tier": signals.buy_profit_by_tier(sig),
+        "mean_rolling_sd": signals.mean_rolling_sd(sig),
+    }
+    _concurrently(
+        [(lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{out}/{name}"))
+         for name, df in side.items()]
+        + [lambda: export_signal_files(sig, f"{out}/export")],
+        workers=4,
+    )
     return signals.signal_table(sig)
 
 
-def _write_all(outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Writes each output to ``out_dir/<name>``; returns (output, path, rows) read back."""
+def _concurrently(writes: list[Callable[[], object]], workers: int) -> None:
+    """Runs independent Spark writes as concurrent jobs; re-raises the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
+def _write_all(outputs: dict[str, DataFrame], out_dir: str, workers: int) -> DataFrame:
+    """Writes each output to ``out_dir/<name>``; returns (output, path, rows) read back.
+
+    The outputs are independent jobs, so they are submitted concurrently and
+    share the cluster instead of queueing behind each other.
+    """
     out = out_dir.rstrip("/")
+    paths = {name: f"{out}/{name}" for name in outputs}
+    _concurrently(
+        [
+            (lambda df=df, path=path: df.write.mode("overwrite").parquet(path))
+            for df, path in ((outputs[n], paths[n]) for n in outputs)
+        ],
+        workers,
+    )
     manifest = []
-    for name, df in outputs.items():
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        spark = df.sparkSession
+    for name, path in paths.items():
+        spark = outputs[name].sparkSession
         manifest.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("output"), F.lit(path).alias("path"), "rows"
@@ -71,9 +96,9 @@ CHARTS: dict[str, Report] = {
 }
 
 
-def chart_data_run(records: DataFrame, out_dir: str) -> DataFrame:
+def chart_data_run(records: DataFrame, out_dir: str, workers: int = 4) -> DataFrame:
     """Data of the five report charts, one folder each; returns the run's manifest."""
-    return _write_all({name: fn(records) for name, fn in CHARTS.items()}, out_dir)
+    return _write_all({name: fn(records) for name, fn in CHARTS.items()}, out_dir, workers)
 
 
 REPORTS: dict[str, Report] = {
@@ -93,6 +118,6 @@ REPORTS: dict[str, Report] = {
 }
 
 
-def report_batch_run(records: DataFrame, out_dir: str) -> DataFrame:
+def report_batch_run(records: DataFrame, out_dir: str, workers: int = 4) -> DataFrame:
     """Every stored SQL report over the store, one folder each; returns the manifest."""
-    return _write_all({name: fn(records) for name, fn in REPORTS.items()}, out_dir)
+    return _write_all({name: fn(records) for name, fn in REPORTS.items()}, out_dir, workers)
