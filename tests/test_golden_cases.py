@@ -101,10 +101,10 @@ def test_rounded_and_unrounded_ranks(spark):
     rec = make_records(spark, [
         {"strike_low": lo, "strike_high": lo + 5, "total_paper_profit": p} for lo, p in pairs
     ])
-    w1 = {int(r.strike_low): r.profit_rank for r in rankings.strike_rank(rec).collect()}
-    t2 = {int(r.strike_low): r.rnk for r in rankings.top_strikes_per_symbol(rec).collect()}
-    assert w1 == {1: 1, 2: 2, 3: 3, 4: 4}
-    assert t2 == {1: 1, 2: 2, 3: 3, 4: 3}
+    by_average = {int(r.strike_low): r.profit_rank for r in rankings.strike_rank(rec).collect()}
+    by_rounded = {int(r.strike_low): r.rnk for r in rankings.top_strikes_per_symbol(rec).collect()}
+    assert by_average == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert by_rounded == {1: 1, 2: 2, 3: 3, 4: 3}
 
 
 def test_rounding_happens_after_summing(spark):
