@@ -39,7 +39,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="print the query names and exit")
     args = parser.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(sorted(queries)))
+        width = max(map(len, queries))
+        for name in sorted(queries):
+            doc = (queries[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:<{width}}  {doc}")
         return
     if not args.data_dir:
         parser.error("DATA_DIR is required")
