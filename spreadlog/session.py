@@ -77,3 +77,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     if not fs.exists(hpath):
         return None
     return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """Paths of the files directly in ``folder`` whose names match ``glob``, sorted."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(s.getPath().toString() for s in found if s.isFile())

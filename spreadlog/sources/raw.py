@@ -17,7 +17,7 @@ file split).  Nothing here reads data on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from spreadlog.operators.cleaning import rename_headers
 from spreadlog.schema import ALIGNED_COLUMNS
+from spreadlog.session import list_files
 
 ORDER_COLUMNS = ["_source", "_path", "_split", "_line"]
 RAW_TABLES = ("trade_log", "trade_log_legacy")
@@ -78,11 +79,10 @@ def source_file_name(path: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _headers(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, str]]:
-    """(file path, header line) of every CSV file, read by one distributed scan."""
+def _headers(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
+    """(file path, header line) of every given CSV file, read by one distributed scan."""
     first_lines = (
-        spark.read.option("pathGlobFilter", glob)
-        .text(folder)
+        spark.read.text(paths)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -99,17 +99,25 @@ def _headers(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, str
 
 
 def scan_csv_folder(
-    spark: SparkSession, folder: str, glob: str = "*.csv", source: int = 0
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.csv",
+    source: int = 0,
+    skip_names: Collection[str] = (),
 ) -> DataFrame:
     """Every CSV file directly in ``folder``: text columns aligned by header name.
 
     Headers are renamed to record columns (``HEADER_TO_COLUMN``); unknown
     headers pass through under their own name and are then dropped by the
-    alignment.  ``file_name`` is the base name of each line's file.
+    alignment.  ``file_name`` is the base name of each line's file.  Files
+    whose base name is in ``skip_names`` are left out of the listing, so
+    they are never read.  A folder without files to read is an error.
     """
-    headers = _headers(spark, folder, glob)
-    if not headers:
-        raise FileNotFoundError(f"no files matching {glob!r} in {folder}")
+    skip = set(skip_names)
+    paths = [p for p in list_files(spark, folder, glob) if unquote(p.rsplit("/", 1)[-1]) not in skip]
+    if not paths:
+        raise FileNotFoundError(f"no files matching {glob!r} to read in {folder}")
+    headers = _headers(spark, paths)
     groups: dict[str, list[str]] = {}
     for path, header in headers:
         groups.setdefault(header, []).append(path)
