@@ -321,3 +321,33 @@ SELECT symbol, strike_low, strike_high, expiry, substring(timestamp, 1, 2) AS ho
        round(count(CASE WHEN total_paper_profit > 0 THEN 1 END) / count(*), 4) AS opportunity_share
 FROM trade_records GROUP BY 1, 2, 3, 4, 5
 """
+
+
+def box_edge_summary(records: DataFrame) -> DataFrame:
+    """Per symbol and expiry: how far below its payoff each box spread was bought.
+
+    A long box pays the strike width at expiry, so ``width - net_exec_cost``
+    is the edge per share locked in when the trade was logged.  Reports
+    trades, trades with a positive edge, and the average and best edge
+    (rounded to 4 places; NULL when no trade has strikes and a cost).
+    """
+    edge = F.col("strike_high") - F.col("strike_low") - F.col("net_exec_cost")
+    return (
+        records.groupBy("symbol", "expiry")
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.count(F.when(edge > 0, 1)).alias("edge_trades"),
+            r4(F.avg(edge)).alias("avg_edge"),
+            r4(F.max(edge)).alias("best_edge"),
+        )
+        .orderBy(*_nl("symbol", "expiry"))
+    )
+
+
+BOX_EDGE_SUMMARY_SQL = f"""
+SELECT symbol, expiry, count(*) AS trades,
+       count(CASE WHEN strike_high - strike_low - net_exec_cost > 0 THEN 1 END) AS edge_trades,
+       {avg_sql("(strike_high - strike_low - net_exec_cost)", 4)} AS avg_edge,
+       CAST(round(max(strike_high - strike_low - net_exec_cost), 4) AS DOUBLE) AS best_edge
+FROM trade_records GROUP BY 1, 2
+"""

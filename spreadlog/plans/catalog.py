@@ -409,3 +409,8 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-hourly-checkpoint")
     ).awaitTermination()
     return spark.read.parquet(out)
+
+
+def box_edge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and expiry: trades, trades bought below their payoff, average and best edge."""
+    return reports.box_edge_summary(records(spark, data_dir))

@@ -27,6 +27,7 @@ ORACLES = {
     "tier_session_summary": reports.TIER_SESSION_SUMMARY_SQL,
     "best_hour_per_symbol": reports.BEST_HOUR_PER_SYMBOL_SQL,
     "arbitrage_opportunity_map": reports.ARBITRAGE_OPPORTUNITY_MAP_SQL,
+    "box_edge_summary": reports.BOX_EDGE_SUMMARY_SQL,
     "strike_rank": rankings.STRIKE_RANK_SQL,
     "strike_rank_head": rankings.STRIKE_RANK_HEAD_SQL,
     "top_strikes_per_symbol": rankings.TOP_STRIKES_PER_SYMBOL_SQL,
