@@ -11,10 +11,22 @@ from spreadlog.llm.decontaminate import contamination
 from spreadlog.llm.language import language_of, learn
 from spreadlog.llm.lines import without_common_lines
 from spreadlog.llm.packing import pack
+from spreadlog.llm.pseudonyms import pseudonymize
+from spreadlog.llm.quality import judge
+from spreadlog.llm.secrets import find_secrets
 from spreadlog.llm.simhash import near_duplicates
+from spreadlog.llm.urls import HostRule, judge_urls
 
 #: The id that closes a document.
 END = 2
+#: Hosts and paths whose pages are known to be wanted or not.
+URL_RULES = [
+    HostRule("allow", "com", "/"),
+    HostRule("block", "example.com", "/en/"),
+    HostRule("allow", "www.example.com", "/en/"),
+    HostRule("block", "net", "/es/"),
+    HostRule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +73,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many credentials of each base kind every document holds, and where all credentials are."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data; the environment variable PSEUDONYM_KEY holds the secret key."""
+    return pseudonymize(_table(spark, data_dir, "documents"), os.environ.get("PSEUDONYM_KEY", "spreadlog"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by its URL."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of each document, and whether it is kept; documents labelled as good are the trusted ones."""
+    trusted = _table(spark, data_dir, "labels").filter("quality = 1")
+    judged = judge(_table(spark, data_dir, "documents"), trusted)
+    longs = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *[F.col(c).cast("long") for c in longs], "base_failed", "kept", "likeness")
