@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlog.llm.tables import cut
+from spreadlog.llm.tables import cut, in_parts
 
 WINDOW = 10
 #: Words of a shingle; windows of fewer words are one shingle.
@@ -94,7 +94,7 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             for first, words, ends in hasher.of(batch.column(1).cast(pa.binary()).to_pylist()):
                 words, rows, lists = words.view(np.int64), [], []
                 for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)):
@@ -114,7 +114,7 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     """(window, words, place, size, shingle): every shingle of every different window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows, places, sizes, hashes = [], [], [], []
             for i, words in enumerate(batch.column(1).to_pylist()):
                 size = min(SHINGLE, len(words))
@@ -162,7 +162,7 @@ def _counts(docs: DataFrame, bitmap: Bitmap) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             parts = [np.empty(0, np.uint64)]
             for _, words, _ in hasher.of(batch.column(0).cast(pa.binary()).to_pylist()):
                 parts += [found for _, _, found in bitmap.places(words)]
@@ -182,7 +182,7 @@ def _places(docs: DataFrame, bitmap: Bitmap, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             n_words, places = [], []
             for _, words, ends in hasher.of(batch.column(2).cast(pa.binary()).to_pylist()):
                 starts = np.concatenate([[0], ends[:-1]])

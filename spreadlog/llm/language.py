@@ -14,16 +14,18 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Letters of a sample per language; it is made of whole texts.
-SAMPLE_CHARS = 40_000
+SAMPLE_CHARS = 25_000
 #: Characters that are parsed together; longer texts are parsed in pieces of this length.
 PIECE = 256
 #: Letters that have a code of their own; all others share one.
 LETTERS = 60
+#: Texts that are parsed together.
+ROWS = 400
 UNDETERMINED = "und"
 
 Samples = tuple[tuple[str, str], ...]
@@ -115,12 +117,12 @@ class CrossParser:
 
     def _table(self, edges: list[dict[int, int]]) -> np.ndarray:
         """Next state times the table's width, doubled, and one more where a new phrase begins."""
-        first = np.zeros(self.width, np.int64)
+        unknown = len(edges)  # the state after a letter that the sample lacks
+        first = np.full(self.width, 2 * unknown * self.width, np.int64)
         for code, to in edges[0].items():
             first[code] = 2 * to * self.width
-        table = np.tile(first + 1, (len(edges), 1))
+        table = np.tile(first + 1, (len(edges) + 1, 1))
         table[0] = first
-        table[0, [c not in edges[0] for c in range(self.width)]] = 1  # a letter that the sample lacks
         for state, out in enumerate(edges):
             for code, to in out.items():
                 table[state, code] = 2 * to * self.width
@@ -151,16 +153,9 @@ class CrossParser:
         """The language of each text, and by which part the runner-up needs more."""
         encoded = [self.encode(t or "") for t in texts]
         has_letters = np.array([bool(e.any()) for e in encoded], bool)
-        if not self.languages or not len(texts):
+        if not self.languages or not texts:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        cost, batch, size = [], [], 0
-        for codes in encoded:
-            batch.append(codes)
-            size += len(codes) + PIECE
-            if size > 1 << 20:
-                cost.append(self.phrases(batch))
-                batch, size = [], 0
-        cost = np.concatenate([*cost, self.phrases(batch)]) * self.weight
+        cost = self.phrases(encoded) * self.weight
         best = cost.argmin(axis=1)
         low = cost[np.arange(len(cost)), best]
         cost[np.arange(len(cost)), best] = np.inf
@@ -183,9 +178,10 @@ def language_of(text: Column | str, samples: Samples) -> Column:
     alphabetical order.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        lang, score = _parser(samples).judge(texts.tolist())
-        return pd.DataFrame({"lang": lang, "score": score})
+    @F.arrow_udf("lang string, score double")
+    def run(texts: pa.Array) -> pa.Array:
+        found = [_parser(samples).judge(texts[i : i + ROWS].to_pylist()) for i in range(0, len(texts), ROWS)]
+        lang = pa.array([x for part, _ in found for x in part], pa.string())
+        return pa.StructArray.from_arrays([lang, pa.array(np.concatenate([[], *(s for _, s in found)]))], ["lang", "score"])
 
     return run(text)

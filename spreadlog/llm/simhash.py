@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlog.llm.components import components
-from spreadlog.llm.tables import cut
+from spreadlog.llm.tables import cut, in_parts
 
 #: Seed of XXH64, the one of Spark's own ``xxhash64``.
 SEED = 42
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """(doc_id, bits) of every row of ``docs``, which needs columns doc_id and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             bits = [fingerprint(t, shingle) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             signed = pa.array(np.array(bits, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), signed], ["doc_id", "bits"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +34,10 @@ def light(table: DataFrame, cells: Column | int = 1) -> DataFrame:
     cells = F.lit(cells) if isinstance(cells, int) else cells
     total = table.agg(F.coalesce(F.sum(cells), F.lit(0))).first()[0]
     return F.broadcast(table) if total <= BROADCAST_CELLS else table
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Spark's batches in smaller ones, so that a task works on few texts at a time."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+    pa.default_memory_pool().release_unused()  # Spark keeps the worker for other work

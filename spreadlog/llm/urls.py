@@ -43,7 +43,7 @@ def with_parts(pages: DataFrame) -> DataFrame:
 
 def matching_rule(rules: list[HostRule]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits columns host and path, or null."""
-    out = F.lit(None)
+    out = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         host = (F.col("host") == rule.host) | F.endswith("host", F.lit("." + rule.host))
         found = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
