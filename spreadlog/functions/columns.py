@@ -6,6 +6,7 @@ code generation and never call back into Python.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -39,9 +40,10 @@ def to_grouped_amount(c: str | Column) -> Column:
 
 
 def strict_date(c: str | Column, pattern: str = "dd-MM-yyyy") -> Column:
-    """A valid day-first date with two-digit day and month, else NULL."""
+    """A valid date with exactly as many digits for each field as ``pattern`` has letters, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(c, pattern))
+    digits = re.sub("[A-Za-z]+", lambda field: f"[0-9]{{{len(field[0])}}}", pattern.replace(".", "[.]"))
+    return F.when(c.rlike(f"^{digits}$"), F.try_to_date(c, pattern))
 
 
 def hour_of(ts: str | Column = "timestamp") -> Column:
@@ -54,6 +56,12 @@ def session_of(ts: str | Column = "timestamp", morning: Sequence[str] = MORNING_
     return F.when(hour_of(ts).isin(list(morning)), F.lit(MORNING)).otherwise(F.lit(AFTERNOON))
 
 
+def exact_avg(c: str | Column) -> Column:
+    """Average of a DECIMAL(18,6) column with sixteen places, so that rounding it later is exact."""
+    c = _col(c)
+    return F.sum(c) / F.nullif(F.count(c), F.lit(0)).cast("decimal(12,0)")
+
+
 def r2(x: str | Column) -> Column:
     """Round half away from zero to 2 places, as a DOUBLE."""
     return F.round(_col(x), 2).cast("double")

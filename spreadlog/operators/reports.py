@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spreadlog.functions.columns import (
     MORNING_HOURS,
+    exact_avg,
     hour_of,
     r2,
     r4,
@@ -57,7 +58,7 @@ def symbol_summary(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_trades"),
             r2(F.sum(_TPP)).alias("total_profit"),
-            r4(F.avg(_PPS)).alias("avg_profit_per_share"),
+            r4(exact_avg(_PPS)).alias("avg_profit_per_share"),
         )
         .orderBy(F.col("total_profit").desc_nulls_first(), *_nl("symbol"))
     )
@@ -106,7 +107,7 @@ def tier_summary(records: DataFrame) -> DataFrame:
     """Per return tier and symbol: occurrences and average profit per share."""
     return (
         records.groupBy("irr_tier", "symbol")
-        .agg(F.count(F.lit(1)).alias("occurrences"), r4(F.avg(_PPS)).alias("avg_profit"))
+        .agg(F.count(F.lit(1)).alias("occurrences"), r4(exact_avg(_PPS)).alias("avg_profit"))
         .orderBy(F.col("symbol").asc_nulls_last(), F.col("avg_profit").desc_nulls_first(),
                  *_nl("irr_tier"))
     )
@@ -137,7 +138,7 @@ def tier_totals(records: DataFrame) -> DataFrame:
         records.groupBy("irr_tier", "symbol")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            r4(F.avg(_PPS)).alias("avg_profit"),
+            r4(exact_avg(_PPS)).alias("avg_profit"),
             r2(F.sum(_TPP)).alias("total_profit"),
         )
         .orderBy(F.col("symbol").asc_nulls_last(), F.col("avg_profit").desc_nulls_first(),
@@ -160,7 +161,7 @@ def session_summary(records: DataFrame, morning: Sequence[str] = MORNING_HOURS)
         .agg(
             r2(F.sum(_TPP)).alias("total_profit"),
             F.count(F.lit(1)).alias("total_trades"),
-            r4(F.avg(_PPS)).alias("avg_profit"),
+            r4(exact_avg(_PPS)).alias("avg_profit"),
         )
         .orderBy(F.col("symbol").asc_nulls_last(), F.col("total_profit").desc_nulls_first(),
                  *_nl("session"))
@@ -219,7 +220,7 @@ def expiry_profit_summary(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_trades"),
             r2(F.sum(_TPP)).alias("total_profit"),
-            r4(F.avg(_PPS)).alias("avg_profit_per_share"),
+            r4(exact_avg(_PPS)).alias("avg_profit_per_share"),
         )
         .orderBy(*_nl("symbol", "expiry"))
     )
@@ -239,7 +240,7 @@ def tier_session_summary(records: DataFrame, morning: Sequence[str] = MORNING_HO
         records.groupBy("irr_tier", session_of("timestamp", morning).alias("session"), "symbol")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            r4(F.avg(_PPS)).alias("avg_profit"),
+            r4(exact_avg(_PPS)).alias("avg_profit"),
             r2(F.sum(_TPP)).alias("total_profit"),
         )
         .orderBy(*_nl("symbol", "irr_tier", "session"))
@@ -337,7 +338,7 @@ def box_edge_summary(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trades"),
             F.count(F.when(edge > 0, 1)).alias("edge_trades"),
-            r4(F.avg(edge)).alias("avg_edge"),
+            r4(exact_avg(edge)).alias("avg_edge"),
             r4(F.max(edge)).alias("best_edge"),
         )
         .orderBy(*_nl("symbol", "expiry"))

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadlog.functions.columns import r2, r4, session_of, sign_of
+from spreadlog.functions.columns import exact_avg, r2, r4, session_of, sign_of
 from spreadlog.operators.sequence import (
     DEFAULT_BLOCK_ROWS,
     block_window,
@@ -173,7 +173,7 @@ def buy_profit_by_tier(signals: DataFrame) -> DataFrame:
     return (
         signals.where((F.col("signal") == "BUY") & F.col("irr_tier").isNotNull())
         .groupBy("symbol", "irr_tier")
-        .agg(F.avg(PPS).cast("double").alias("avg_profit_per_share"))
+        .agg((F.sum(PPS).cast("double") / F.nullif(F.count(PPS), F.lit(0))).alias("avg_profit_per_share"))
         .orderBy(F.col("symbol").asc_nulls_last(), F.col("avg_profit_per_share").desc_nulls_last(),
                  "irr_tier")
     )
@@ -358,8 +358,8 @@ def strike_pair_signal_profit(signals: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trades"),
             F.count(F.when(buy, 1)).alias("buy_trades"),
-            r4(F.avg(PPS)).alias("avg_pps_all"),
-            r4(F.avg(F.when(buy, F.col(PPS)))).alias("avg_pps_buy"),
+            r4(exact_avg(PPS)).alias("avg_pps_all"),
+            r4(exact_avg(F.when(buy, F.col(PPS)))).alias("avg_pps_buy"),
         )
         .orderBy(*[F.col(c).asc_nulls_last() for c in ("symbol", "strike_low", "strike_high")])
     )
