@@ -403,12 +403,12 @@ def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly event-time profit per symbol from a watermarked streaming job."""
+    """Profit per hour of trade time and symbol from a streaming job; open windows are marked."""
     out = fresh_folder(spark, "stream-hourly")
     jobs.stream_hourly_windows(
         _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-hourly-checkpoint")
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return jobs.hourly_windows(spark, out)
 
 
 def box_edge_summary(spark: SparkSession, data_dir: str) -> DataFrame:

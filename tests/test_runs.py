@@ -60,7 +60,10 @@ def test_hourly_windows_match_brute_force(spark, scratch):
     jobs.stream_hourly_windows(
         jobs.raw_line_stream(spark, landing), out, os.path.join(scratch, "ckpt"), lateness="1 hour"
     ).awaitTermination()
-    got = {(r.window_start, r.trades, r.total_profit) for r in spark.read.parquet(out).collect()}
+    windows = jobs.hourly_windows(spark, out, "1 hour").collect()
+    got = {(r.window_start, r.trades, r.total_profit) for r in windows if r.closed}
+    everywhere = {(r.window_start, r.trades, r.total_profit) for r in windows}
+    outside = {(r.state, r.trades) for r in jobs.lines_outside_windows(spark, out).collect()}
     rec = cleaning.clean_records(align([spark.read.parquet(landing)])).withColumn(
         "t", jobs.event_time()
     )
@@ -77,3 +80,16 @@ def test_hourly_windows_match_brute_force(spark, scratch):
         if start + dt.timedelta(hours=1) <= latest - dt.timedelta(hours=1)
     }
     assert got == closed and len(closed) == 3
+    assert everywhere == {(start, n, round(s, 2)) for start, (n, s) in buckets.items()}
+    assert outside == {("untimed", 1)}
+
+    # A later run on the same checkpoint: one line of a closed hour, one of an open hour.
+    late = LINES | {"timestamp": ["09:20:00", "14:30:00.123456"], "date": ["03-01-2024"] * 2, "file_name": ["i.csv"] * 2}
+    late = {k: v[:2] for k, v in late.items()}
+    pq.write_table(pa.table(late), os.path.join(landing, "i.parquet"))
+    jobs.stream_hourly_windows(
+        jobs.raw_line_stream(spark, landing), out, os.path.join(scratch, "ckpt"), lateness="1 hour"
+    ).awaitTermination()
+    counted = sum(r.trades for r in jobs.hourly_windows(spark, out, "1 hour").collect())
+    outside = {r.state: r.trades for r in jobs.lines_outside_windows(spark, out).collect()}
+    assert (counted, outside) == (7, {"untimed": 1, "late": 1})
