@@ -2,7 +2,7 @@
 
 ``data_dir`` is a folder holding the Parquet tables ``trade_records`` (the
 typed store), ``trade_log`` and ``trade_log_legacy`` (raw lines of the two
-logger formats).  Each function reads what it needs and returns a lazy
+logger formats) and ``option_quotes`` (quotes in order of arrival).  Each function reads what it needs and returns a lazy
 DataFrame; nothing runs until the caller acts on it.  Parameters take the
 defaults of the underlying operator.
 """
@@ -13,13 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadlog.operators import approx, cleaning, quality, rankings, reports, signals, timeline
+from spreadlog.operators import approx, cleaning, quality, quotes, rankings, reports, signals, timeline
 from spreadlog.plans import loading, runs
 from spreadlog.session import fresh_folder
 from spreadlog.sources import export, store
 from spreadlog.sources.raw import raw_lines, read_raw_tables
 from spreadlog.sources.store import TradeStore, layout_for_lookups
 from spreadlog.streaming import jobs
+from spreadlog.streaming.quotes import quote_stream, store_quotes, stored_quotes
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,3 +415,42 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_edge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and expiry: trades, trades bought below their payoff, average and best edge."""
     return reports.box_edge_summary(records(spark, data_dir))
+
+
+# Option quotes
+
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quotes.current_quotes(spark.read.parquet(f"{data_dir.rstrip('/')}/option_quotes.parquet"))
+
+
+def quote_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid option quotes after streaming the recorded feed into a quote store."""
+    path = fresh_folder(spark, "quotes")
+    feed = quote_stream(spark, data_dir, "option_quotes*.parquet")
+    store_quotes(feed, path, fresh_folder(spark, "quotes-checkpoint")).awaitTermination()
+    return stored_quotes(spark, path)
+
+
+def box_spread_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box spread that the quotes offered below its payoff, with legs, cost and profit."""
+    return quotes.box_spreads(_quotes(spark, data_dir))
+
+
+def box_spread_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each profitable box spread stayed on offer, and its best profit."""
+    return quotes.box_spread_lifetimes(_quotes(spark, data_dir))
+
+
+def volatility_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's closing option chain with the implied volatility of every strike."""
+    return quotes.volatility_surface(_quotes(spark, data_dir))
+
+
+def implied_volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied volatility at the money per symbol and expiry, day by day."""
+    return quotes.implied_volatility_trend(volatility_surface(spark, data_dir))
+
+
+def quote_to_signal_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals of the box spreads found in the quote feed, with quotes, spreads and counts stored."""
+    return runs.quote_to_signal_run(quote_api_ingest(spark, data_dir), fresh_folder(spark, "quote-run"))

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadlog.operators import quotes as quote_jobs
 from spreadlog.operators import rankings, reports, signals, timeline
 from spreadlog.sources.export import export_signal_files
 
@@ -121,3 +122,17 @@ REPORTS: dict[str, Report] = {
 def report_batch_run(records: DataFrame, out_dir: str, workers: int = 4) -> DataFrame:
     """Every stored SQL report over the store, one folder each; returns the manifest."""
     return _write_all({name: fn(records) for name, fn in REPORTS.items()}, out_dir, workers)
+
+
+def quote_to_signal_run(quotes: DataFrame, out_dir: str) -> DataFrame:
+    """From valid option quotes to the signals of the box spreads found in them.
+
+    Writes ``spreads`` (the trade log), ``signals`` and ``signal_counts`` under
+    ``out_dir``, each from the one before; returns the signals.
+    """
+    out, spark = out_dir.rstrip("/"), quotes.sparkSession
+    quote_jobs.box_spreads(quotes).write.parquet(f"{out}/spreads")
+    quote_jobs.spread_signals(spark.read.parquet(f"{out}/spreads")).write.parquet(f"{out}/signals")
+    found = spark.read.parquet(f"{out}/signals")
+    signals.signal_counts(found).write.parquet(f"{out}/signal_counts")
+    return found

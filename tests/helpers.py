@@ -34,7 +34,7 @@ def same_rows(a: list[tuple], b: list[tuple]) -> bool:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ("trade_records", "trade_log", "trade_log_legacy"):
+    for t in ("trade_records", "trade_log", "trade_log_legacy", "option_quotes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 
