@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlog.operators import approx, cleaning, quality, quotes, rankings, reports, signals, timeline
 from spreadlog.plans import loading, runs
+from spreadlog.schema import STORE_COLUMNS, STORE_SCHEMA
 from spreadlog.session import fresh_folder
 from spreadlog.sources import export, store
 from spreadlog.sources.raw import raw_lines, read_raw_tables
@@ -317,7 +318,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trades read back through the date-partitioned lookup layout."""
     path = layout_for_lookups(records(spark, data_dir), fresh_folder(spark, "lookup"))
-    return store.lookup_records(spark, path)
+    return store.lookup_records(spark.read.schema(STORE_SCHEMA).parquet(path)).select(*STORE_COLUMNS)
+
+
+def rebuild_trade_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after replacing all its records by those of the raw log files."""
+    return loading.rebuild_store(_store(spark, data_dir), read_raw_tables(spark, data_dir), LOAD_TIME)
 
 
 def export_signal_files(spark: SparkSession, data_dir: str) -> DataFrame:

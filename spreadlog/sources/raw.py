@@ -12,12 +12,13 @@ Two kinds of input carry raw lines:
 Both return the aligned all-text layout (``ALIGNED_COLUMNS``) plus three
 hidden columns that fix load order: ``_source`` (input ordinal), ``_path``
 (physical file), ``_split`` and ``_line`` (position of the line inside its
-file split).  Nothing here reads data on the driver.
+file split).  The driver reads no data but the first line of CSV files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -79,23 +80,15 @@ def source_file_name(path: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _headers(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
-    """(file path, header line) of every given CSV file, read by one distributed scan."""
-    first_lines = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            "value",
-        )
-        .where(F.col("block") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "pos").alias("header"))
-    )
-    # One row per file: the size of this result is the size of the file listing.
-    # File paths come back as URIs; the reader takes them decoded.
-    return [(unquote(r.path), r.header) for r in first_lines.collect()]
+def _header(spark: SparkSession, path: str) -> str:
+    """The first line of a file; nothing after it is read."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
 
 
 def scan_csv_folder(
@@ -117,26 +110,35 @@ def scan_csv_folder(
     paths = [p for p in list_files(spark, folder, glob) if unquote(p.rsplit("/", 1)[-1]) not in skip]
     if not paths:
         raise FileNotFoundError(f"no files matching {glob!r} to read in {folder}")
-    headers = _headers(spark, paths)
+    return scan_csv_files(spark, paths, source)
+
+
+def scan_csv_files(
+    spark: SparkSession, paths: Sequence[str], source: int = 0, multi_line: bool = False
+) -> DataFrame:
+    """The given CSV files: text columns aligned by header name, one scan per column layout.
+
+    A ``file_name`` column in a file is kept; other files give their base name.
+    Cells with line breaks need ``multi_line``, which reads each file in one task.
+    """
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda path: _header(spark, path), paths))
     groups: dict[str, list[str]] = {}
-    for path, header in headers:
+    for path, header in zip(paths, headers):
         groups.setdefault(header, []).append(path)
     frames = []
-    for paths in groups.values():
-        df = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .csv(sorted(paths))
+    for same in groups.values():
+        df = rename_headers(
+            spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(sorted(same))
         )
-        df = rename_headers(df)
-        df = df.select(
-            *[F.col(f"`{c}`") for c in df.columns],
-            source_file_name(F.col("_metadata.file_path")).alias("file_name"),
+        file = F.col("_metadata.file_path")
+        name = F.col("file_name") if "file_name" in df.columns else source_file_name(file)
+        frames.append(df.select(
+            *[F.col(f"`{c}`") for c in df.columns if c != "file_name"],
+            name.alias("file_name"),
             F.lit(source).alias("_source"),
-            F.col("_metadata.file_path").alias("_path"),
+            file.alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_line"),
-        )
-        frames.append(df)
+        ))
     return align(frames, keep=ORDER_COLUMNS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from spreadlog.operators import signals
 from spreadlog.plans import catalog
-from spreadlog.sources.store import layout_for_lookups, lookup_records
+from spreadlog.sources.store import TradeStore, lookup_records
 
 
 def _plan(df) -> str:
@@ -27,13 +29,17 @@ def test_signal_windows_partition_by_symbol_and_block(spark, data_root):
 
 def test_lookup_prunes_dates_and_pushes_filters(spark, data_root, scratch):
     rec = catalog.records(spark, f"{data_root}/sf0.001")
-    path = layout_for_lookups(rec, f"{scratch}/lookup")
-    df = lookup_records(spark, path, symbol="ZZZ", first_date="2024-01-03", last_date="2024-01-05")
+    store = TradeStore(spark, f"{scratch}/store")
+    store.append(rec, "first")
+    df = lookup_records(store.read(), symbol="ZZZ", first_date="2024-01-03", last_date="2024-01-05")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(date" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    (folders,) = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)
+    assert "isnotnull(date" in folders and "2024-01-03" in folders and "stored" in folders
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,ZZZ)]" in plan
     some = rec.where("date IS NOT NULL AND symbol IS NOT NULL").first()
-    hits = lookup_records(spark, path, symbol=some.symbol, first_date=some.date, last_date=some.date)
+    hits = lookup_records(store.read(), symbol=some.symbol, first_date=some.date, last_date=some.date)
     want = rec.where(f"symbol = '{some.symbol}' AND date = DATE'{some.date}'").count()
     assert hits.count() == want
 
