@@ -341,7 +341,7 @@ def signal_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_data_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest of the five chart datasets written in one run."""
+    """Data of the five report charts, written in one run."""
     return runs.chart_data_run(records(spark, data_dir), fresh_folder(spark, "charts"))
 
 
@@ -350,6 +350,13 @@ def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.report_batch_run(records(spark, data_dir), fresh_folder(spark, "reports"))
 
 
+def nightly_trade_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data of the store after loading new log files and refreshing all reports and signals."""
+    return runs.nightly_trade_run(
+        _store(spark, data_dir), read_raw_tables(spark, data_dir), fresh_folder(spark, "nightly"), LOAD_TIME
+    )
+
+
 # Approximate percentiles
 
 def profit_percentile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +395,7 @@ def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.stream_symbol_summary(
         _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-summary-checkpoint")
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return jobs.read_snapshot(spark, out)
 
 
 def stream_cumulative_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +404,7 @@ def stream_cumulative_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.stream_cumulative_profit(
         _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-cumulative-checkpoint")
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return jobs.read_snapshot(spark, out)
 
 
 def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ forces the sequence windows to run again.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -17,8 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadlog.operators import quotes as quote_jobs
-from spreadlog.operators import rankings, reports, signals, timeline
+from spreadlog.operators import quality, rankings, reports, signals, timeline
+from spreadlog.plans.loading import resume_trade_load, unseen_files
+from spreadlog.schema import ALIGNED_COLUMNS
 from spreadlog.sources.export import export_signal_files
+from spreadlog.sources.store import TradeStore
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -97,9 +101,34 @@ CHARTS: dict[str, Report] = {
 }
 
 
+# What each chart shows along its axis, and how high.
+AXES = {
+    "profit_by_symbol": ("symbol", "total_profit"),
+    "daily_profit": ("date", "daily_profit"),
+    "profit_by_hour": ("hour", "total_profit"),
+    "profit_by_tier": ("irr_tier", "avg_profit"),
+    "top_strikes_for_symbol": ("strikes", "avg_profit"),
+}
+
+
 def chart_data_run(records: DataFrame, out_dir: str, workers: int = 4) -> DataFrame:
-    """Data of the five report charts, one folder each; returns the run's manifest."""
-    return _write_all({name: fn(records) for name, fn in CHARTS.items()}, out_dir, workers)
+    """Data of the five report charts, one folder each.
+
+    Returns all of it as rows of chart, place on the axis (``x``), symbol, value and label.
+    """
+    charts = {name: fn(records) for name, fn in CHARTS.items()}
+    strikes = charts["top_strikes_for_symbol"]
+    charts["top_strikes_for_symbol"] = strikes.withColumn("symbol", rankings.most_traded_symbol(records))
+    _write_all(charts, out_dir, workers)
+    rows = []
+    for name, (x, value) in AXES.items():
+        chart = records.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+        label = F.col("label") if "label" in chart.columns else F.lit(None).cast("string")
+        rows.append(chart.select(
+            F.lit(name).alias("chart"), F.col(x).cast("string").alias("x"), "symbol",
+            F.col(value).alias("value"), label.alias("label"),
+        ))
+    return reduce(DataFrame.unionByName, rows)
 
 
 REPORTS: dict[str, Report] = {
@@ -136,3 +165,22 @@ def quote_to_signal_run(quotes: DataFrame, out_dir: str) -> DataFrame:
     found = spark.read.parquet(f"{out}/signals")
     signals.signal_counts(found).write.parquet(f"{out}/signal_counts")
     return found
+
+
+def nightly_trade_run(
+    store: TradeStore, raw: DataFrame, out_dir: str, load_time: dt.datetime | None = None
+) -> DataFrame:
+    """Loads the log files that are not stored yet, then refreshes everything drawn from the store.
+
+    Writes the new files' line counts (``audit``) and bad lines
+    (``quarantine``), and the whole store's ``reports``, ``charts`` and
+    ``signals`` under ``out_dir``; returns the chart data.
+    """
+    out = out_dir.rstrip("/")
+    new = unseen_files(store, raw).select(*ALIGNED_COLUMNS)
+    quality.load_audit(new).write.parquet(f"{out}/audit")
+    quality.quarantine_bad_rows(new).write.parquet(f"{out}/quarantine")
+    records = resume_trade_load(store, raw, load_time)
+    report_batch_run(records, f"{out}/reports")
+    export_signal_files(signals.trade_signals(records), f"{out}/signals")
+    return chart_data_run(records, f"{out}/charts")

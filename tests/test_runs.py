@@ -11,21 +11,41 @@ from pyspark.sql import functions as F
 
 from spreadlog.operators import cleaning
 from spreadlog.plans import runs
-from spreadlog.sources.raw import align
+from spreadlog.sources.raw import align, read_raw_tables
+from spreadlog.sources.store import TradeStore
 from spreadlog.streaming import jobs
+from tests.helpers import make_records, rows_of, same_rows
 
 
-def test_chart_and_report_manifests_count_what_was_written(spark, data_root, scratch):
+def test_report_manifest_counts_what_was_written(spark, data_root, scratch):
     rec = spark.read.parquet(f"{data_root}/sf0.001/trade_records.parquet")
-    for run, table, out in (
-        (runs.chart_data_run, runs.CHARTS, os.path.join(scratch, "charts")),
-        (runs.report_batch_run, runs.REPORTS, os.path.join(scratch, "reports")),
-    ):
-        manifest = {r.output: r.rows for r in run(rec, out).collect()}
-        assert set(manifest) == set(table)
-        for name, fn in table.items():
-            assert manifest[name] == fn(rec).count()
-            assert spark.read.parquet(os.path.join(out, name)).count() == manifest[name]
+    manifest = {r.output: r.rows for r in runs.report_batch_run(rec, scratch).collect()}
+    assert set(manifest) == set(runs.REPORTS)
+    for name, fn in runs.REPORTS.items():
+        assert manifest[name] == fn(rec).count()
+        assert spark.read.parquet(os.path.join(scratch, name)).count() == manifest[name]
+
+
+def test_chart_rows_hold_every_chart(spark, scratch):
+    rec = make_records(spark, [
+        {"total_paper_profit": 1200, "profit_per_share": 2, "irr_tier": "T1", "strike_low": 100, "strike_high": 105},
+    ])
+    day = ("2024-01-02", "AAA", 1200.0, None)
+    assert {r.chart: tuple(r)[1:] for r in runs.chart_data_run(rec, scratch).collect()} == {
+        "profit_by_symbol": ("AAA", "AAA", 1200.0, "₹1,200"), "daily_profit": day, "profit_by_hour": ("10", *day[1:]),
+        "profit_by_tier": ("T1", "AAA", 2.0, None), "top_strikes_for_symbol": ("100/105", *day[1:]),
+    }
+
+
+def test_nightly_run_repeated_without_new_files_adds_nothing(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    store = TradeStore(spark, f"{scratch}/store", [f"{data}/trade_records.parquet"])
+    raw = read_raw_tables(spark, data)
+    first = rows_of(runs.nightly_trade_run(store, raw, f"{scratch}/first"))
+    stored = store.read().count()
+    assert spark.read.parquet(f"{scratch}/first/signals").count() == stored
+    assert same_rows(rows_of(runs.nightly_trade_run(store, raw, f"{scratch}/second")), first)
+    assert store.read().count() == stored
 
 
 def test_signal_analysis_outputs_agree(spark, data_root, scratch):
