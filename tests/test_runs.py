@@ -110,6 +110,9 @@ def test_hourly_windows_match_brute_force(spark, scratch):
     jobs.stream_hourly_windows(
         jobs.raw_line_stream(spark, landing), out, os.path.join(scratch, "ckpt"), lateness="1 hour"
     ).awaitTermination()
-    counted = sum(r.trades for r in jobs.hourly_windows(spark, out, "1 hour").collect())
+    windows = {r.window_start: r for r in jobs.hourly_windows(spark, out, "1 hour").collect()}
     outside = {r.state: r.trades for r in jobs.lines_outside_windows(spark, out).collect()}
-    assert (counted, outside) == (7, {"untimed": 1, "late": 1})
+    assert (sum(r.trades for r in windows.values()), outside) == (8, {"untimed": 1})
+    late_hour = windows[dt.datetime(2024, 1, 3, 9)]
+    assert (late_hour.trades, late_hour.total_profit, late_hour.late_trades) == (1, 1.0, 1)
+    assert sum(r.late_trades for r in windows.values()) == 1
