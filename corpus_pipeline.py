@@ -41,8 +41,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes the lines that ten or more sources carry out of every text."""
-    cleaned = without_common_lines(docs)
+    """Takes the lines that ten or more sources carry out of every text.
+
+    Texts of such lines alone are copies; they stay whole, for the next stage to keep one of each.
+    """
+    cleaned = without_common_lines(docs, spare_whole=True)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

@@ -54,23 +54,28 @@ def common_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.filter(F.col("sites") > high).select("line").union(counted.select("line"))
 
 
-def without_common_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def without_common_lines(docs: DataFrame, min_sites: int = MIN_SITES, spare_whole: bool = False) -> DataFrame:
     """``docs`` with the lines that occur on ``min_sites`` sites or more taken out of ``text``.
 
     Needs columns text and source; all columns are kept, and ``lines_removed``
     is added (or replaced).  Every row stays, if need be with an empty text; a
     null text stays null.  What is removed depends on the text alone, so the
     positions are found once per different text and joined by its hash.
+
+    With ``spare_whole``, a text that would lose its last word stays as it is:
+    it is a copy that many sites carry rather than a page's frame.
     """
     common = cut(common_lines(docs, min_sites), "common-lines")
-    texts = docs.select(
-        F.xxhash64("text").alias("key"), F.posexplode(line_hashes(F.col("text"))).alias("position", "line")
-    )
-    found = cut(
+    lines = docs.select(F.xxhash64("text").alias("key"), line_hashes(F.col("text")).alias("lines"))
+    worded = F.size(F.array_compact("lines")) if spare_whole else F.lit(None).cast("int")
+    texts = lines.select("key", worded.alias("worded"), F.posexplode("lines").alias("position", "line"))
+    found = (
         texts.join(light(common), "line", "left_semi")
-        .groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("positions")),
-        "common-line-positions",
+        .groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("positions"), F.max("worded").alias("worded"))
     )
+    if spare_whole:
+        found = found.filter(F.size("positions") < F.col("worded"))
+    found = cut(found.drop("worded"), "common-line-positions")
     columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "lines_removed")]
     kept = F.filter(
         F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("found.positions", i)
