@@ -28,8 +28,9 @@ def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> Data
     """``docs`` without the rows whose numbers ``dropped`` returns for (doc_id, text).
 
     Rows are numbered anew in place of doc_id, so null and repeated ids do no harm.
+    The numbers depend on how files are split, so they are written before use.
     """
-    numbered = docs.withColumn(_ROW, F.monotonically_increasing_id())
+    numbered = cut(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered")
     rows = dropped(numbered.select(F.col(_ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(_ROW))
     return numbered.join(light(cut(rows, "dropped")), _ROW, "left_anti").select(*docs.columns)
 

@@ -12,3 +12,11 @@ def test_one_copy_of_a_widely_copied_text_stays(spark):
     assert {r.text for r in cleaned.filter("doc_id >= 20").collect()} == {f"page {i} has words of its own" for i in range(12)}
     kept = corpus_pipeline.keep_one_of_near_copies(spark, cleaned, "")
     assert [r.text for r in kept.filter("doc_id < 20").collect()] == [copied]
+
+
+def test_the_right_rows_go_when_files_are_split_anew(spark, resplit, monkeypatch):
+    write, cut = resplit
+    docs = write([(i, f"text {i}") for i in range(80)], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "cut", cut)
+    kept = corpus_pipeline._without(docs, lambda rows: rows.filter("text like '%7'"))
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(80) if i % 10 != 7]
