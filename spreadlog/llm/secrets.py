@@ -142,6 +142,8 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     queries = {r.kind: q for r in rules if all(q := trigram_query(r.pattern))}
+    if queries:
+        rows = cut(rows, "numbered-texts")  # computed again, rows could get other numbers
     likely = light(cut(candidates(rows, queries), "secret-candidates"), F.size("kinds") + 1) if queries else None
     marked = rows.join(likely, "row", "left") if queries else rows.withColumn("kinds", F.array().cast("array<string>"))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
