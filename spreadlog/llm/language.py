@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Letters of a sample per language; it is made of whole texts.
+#: Characters of a sample per language.
 SAMPLE_CHARS = 25_000
 #: Characters that are parsed together; longer texts are parsed in pieces of this length.
 PIECE = 256
@@ -34,34 +34,47 @@ Samples = tuple[tuple[str, str], ...]
 def learn(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Samples:
     """A sample of about ``sample_chars`` characters for each language of ``labelled`` (text, lang).
 
-    Texts are drawn by their hash among those no longer than an eighth of a
-    sample (all texts if there are none), each different text once.  Rows
-    without language or letters are left out.  Only the drawn texts, about
-    twice the samples' size, reach the driver.
+    Different texts are taken in the order of their hash until the sample is
+    full.  Each gives up to an eighth of a sample; if that isn't enough, the
+    texts' next parts follow.  Rows without language or letters are left out.
+    Only the drawn texts, each up to a sample's length, reach the driver.
     """
+    part = max(1, sample_chars // 8)
     known = labelled.select("text", "lang").filter("lang is not null and text rlike '\\\\p{L}'").withColumn(
-        "chars", F.length("text")
+        "hash", F.xxhash64("text")
     )
-    short = F.col("chars") <= sample_chars // 8
-    totals = {
-        r["lang"]: (r["short"] or 0, r["all"])
-        for r in known.groupBy("lang").agg(
-            F.sum(F.when(short, F.col("chars"))).alias("short"), F.sum("chars").alias("all")
-        ).collect()
-    }
-    if not totals:
+    # Hashes of one binary digit more are twice as many.
+    known = known.withColumn("digits", F.length(F.bin("hash")))
+    different = known.select("lang", "hash", "digits", F.least(F.length("text"), F.lit(part)).alias("chars")).distinct()
+    sizes = different.groupBy("lang", "digits").agg(F.sum("chars").alias("chars")).orderBy("lang", "digits").collect()
+    total: Counter[str] = Counter()
+    most: dict[str, int] = {}
+    for lang, digits, chars in sizes:
+        if total[lang] < sample_chars:
+            most[lang] = digits
+        total[lang] += chars
+    if not most:
         return ()
     drawn = F.lit(False)
-    for lang, (some, every) in totals.items():
-        share = min(1.0, 2 * sample_chars / (some or every))
-        chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000) + 1)
-        drawn = drawn | ((F.col("lang") == lang) & chance & (short if some else F.lit(True)))
-    rows = known.filter(drawn).select("lang", "text").distinct().orderBy("lang", F.xxhash64("text"), "text").collect()
-    samples: dict[str, list[str]] = {}
-    for lang, text in rows:
-        if sum(map(len, samples.setdefault(lang, []))) < sample_chars:
-            samples[lang].append(text)
-    return tuple((lang, "\n".join(texts)) for lang, texts in sorted(samples.items()))
+    for lang, digits in most.items():
+        drawn = drawn | ((F.col("lang") == lang) & (F.col("digits") <= digits))
+    start = F.substring("text", 1, sample_chars).alias("text")
+    rows = known.filter(drawn).select("lang", "digits", "hash", start).distinct().orderBy("lang", "digits", "hash", "text").collect()
+    texts: dict[str, list[str]] = {}
+    for row in rows:
+        texts.setdefault(row["lang"], []).append(row["text"])
+    return tuple((lang, _sample(found, sample_chars, part)) for lang, found in sorted(texts.items()))
+
+
+def _sample(texts: list[str], size: int, part: int) -> str:
+    """The first parts of all texts, then their second parts and so on, until there are ``size`` characters."""
+    taken, chars = [], 0
+    for at in range(0, size, part):
+        for text in texts:
+            if chars < size and len(text) > at:
+                taken.append(text[at : at + part])
+                chars += len(taken[-1])
+    return "\n".join(taken)
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -108,7 +121,8 @@ class CrossParser:
         for _, text in samples:
             codes = self.encode(text)
             self.tables.append(self._table(suffix_automaton(codes.tolist())))
-            self.weight.append(np.log2(len(codes) + 1))
+            # A phrase of one letter costs as much as naming the letter, however short the sample.
+            self.weight.append(np.log2(max(len(codes) + 1, self.width - 1)))
 
     def encode(self, text: str) -> np.ndarray:
         """Codes of the characters; a run of characters that are no letters is one."""
