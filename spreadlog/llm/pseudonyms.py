@@ -20,13 +20,17 @@ ROUNDS = 8
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 _DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _SOCIAL = r"\d{3}-\d\d-\d{4}"
-_CARD = r"\d(?:[ -]?\d){12,18}"
+_OTHER = rf"(?:{_ADDRESS}|{_DATE}|{_PHONE}|{_SOCIAL})(?![A-Za-z0-9_]|[.-]\d)"
+#: A group of digits that no letter or decimal point follows, also not after a hyphen.
+_GROUP = r"\d++(?!-?[A-Za-z_]|\.\d|-\d++(?:[A-Za-z_]|\.\d))"
+#: Groups of digits, 13 or more in all, up to the next value of another kind; card numbers are sought among them.
+_CARDS = rf"(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:(?:-| (?!{_OTHER})){_GROUP})*+"
 #: Everything that may be personal data; longer formats come before those they start with.
 PATTERN = (
     rf"(?<![A-Za-z0-9._%+-]){_EMAIL}"
-    rf"|(?<![A-Za-z0-9_.-])(?:{_ADDRESS}|{_DATE}|{_PHONE}|{_SOCIAL}|{_CARD})(?![A-Za-z0-9_]|[.-]\d)"
+    rf"|(?<![A-Za-z0-9_.-])(?:{_OTHER}|{_CARDS})"
 )
 
 
@@ -115,16 +119,54 @@ def _card(found: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits(found)), whole)
 
 
+def _cards(found: Column, key: str) -> Column:
+    """Structs (old, new) that make up groups of digits; ``new`` is null for those that are no card number.
+
+    From left to right, the longest run of whole groups with a right check
+    digit is a card number.  Groups of one or two digits count at the very
+    start only, else columns of small numbers would often pass by chance.
+    """
+    small = "(?<![0-9])[0-9]{1,2}(?![0-9])"
+    groups = F.array(F.regexp_extract_all(found, F.lit("[ -]?[0-9]+"), F.lit(0)))
+
+    def valid(run: Column, first: Column) -> Column:
+        digits = F.regexp_replace(run, "[^0-9]", "")
+        return F.length(digits).between(13, 19) & (first | ~run.rlike(small)) & F.call_function("luhn_check", digits)
+
+    def longest(all_groups: Column, i: Column) -> Column:
+        ends = F.sequence(F.least(F.size(all_groups), i + 19), i + 1, F.lit(-1))
+        runs = F.transform(ends, lambda end: F.struct(end.alias("end"), F.array_join(F.slice(all_groups, i + 1, end - i), "").alias("text")))
+        return F.get(F.filter(runs, lambda run: valid(run["text"], i == 0)), F.lit(0))
+
+    def add(done: Column, step: Column) -> Column:
+        part = lambda text, card: F.struct(text.alias("old"), F.lit(card).alias("card"))
+        gap = F.regexp_extract(step["run"]["text"], "^[ -]?", 0)
+        card = F.array(part(gap, False), part(F.regexp_replace(step["run"]["text"], "^[ -]", ""), True))
+        return (
+            F.when(step["i"] < done["next"], done)
+            .when(step["run"].isNotNull(), F.struct(step["run"]["end"].alias("next"), F.concat(done["parts"], card).alias("parts")))
+            .otherwise(F.struct((step["i"] + 1).alias("next"), F.concat(done["parts"], F.array(part(step["group"], False))).alias("parts")))
+        )
+
+    steps = F.transform(
+        groups,
+        lambda g: F.transform(g, lambda group, i: F.struct(i.alias("i"), group.alias("group"), longest(g, i).alias("run"))),
+    )[0]
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<old:string,card:boolean>>").alias("parts"))
+    parts = F.aggregate(steps, start, add, lambda done: done["parts"])
+    return F.transform(parts, lambda p: F.struct(p["old"].alias("old"), F.when(p["card"], _card(p["old"], key)).alias("new")))
+
+
 def _phone(found: Column, key: str) -> Column:
     """Keeps the country code."""
     code = F.regexp_extract(found, r"^\+\d{1,3}[ .-]?", 0)
     return F.concat(code, permute_text(F.substring(found, F.length(code) + 1, F.length(found)), key, "phone"))
 
 
-def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of a match of ``PATTERN``, or null if it isn't valid personal data."""
+def pseudonyms(found: Column, key: str) -> Column:
+    """Structs (old, new) that make up a match of ``PATTERN``; ``new`` is null for what isn't valid personal data."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    return (
+    single = (
         F.when(F.contains(found, F.lit("@")), _email(found, key))
         .when(whole(_ADDRESS), _address(found, key))
         .when(whole(r"\d{4}-\d\d-\d\d"), _date(found, key, "yyyy-MM-dd"))
@@ -132,8 +174,9 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(r"\d\d/\d\d/\d{4}"), _date(found, key, "MM/dd/yyyy"))
         .when(whole(_PHONE), _phone(found, key))
         .when(whole(_SOCIAL), permute_text(found, key, "social"))
-        .otherwise(_card(found, key))
     )
+    one = F.array(F.struct(found.alias("old"), single.alias("new")))
+    return F.when(F.contains(found, F.lit("@")) | whole(_OTHER), one).otherwise(_cards(found, key))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -148,11 +191,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     parts = docs.select(*kept).withColumn(
         "_found", F.when(likely, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
     )
-    parts = parts.withColumn(
-        "_new", F.transform("_found", lambda f: F.struct(f.alias("old"), pseudonym(f, key).alias("new")))
-    )
+    parts = parts.withColumn("_new", F.transform("_found", lambda f: pseudonyms(f, key)))
     between = F.split("text", PATTERN, -1)
-    merged = F.zip_with(between, "_new", lambda b, n: F.concat(b, F.coalesce(n["new"], n["old"], F.lit(""))))
+    joined = lambda new: F.array_join(F.transform(new, lambda n: F.coalesce(n["new"], n["old"])), "")
+    merged = F.zip_with(between, "_new", lambda b, new: F.concat(b, F.coalesce(joined(new), F.lit(""))))
     text = F.when(F.size("_found") > 0, F.array_join(merged, "")).otherwise(F.col("text"))
-    replaced = F.when(F.size("_found") > 0, F.size(F.filter("_new", lambda n: n["new"].isNotNull()))).otherwise(0)
+    replaced = F.when(F.size("_found") > 0, F.size(F.filter(F.flatten("_new"), lambda n: n["new"].isNotNull()))).otherwise(0)
     return parts.select(*[text.alias("text") if c == "text" else c for c in kept], replaced.alias("n_replaced"))
