@@ -16,6 +16,7 @@ from spreadlog.llm.quality import judge
 from spreadlog.llm.secrets import find_secrets
 from spreadlog.llm.simhash import near_duplicates
 from spreadlog.llm.urls import HostRule, judge_urls
+from spreadlog.llm.whitening import whiten
 
 #: The id that closes a document.
 END = 2
@@ -103,3 +104,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge(_table(spark, data_dir, "documents"), trusted)
     longs = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *[F.col(c).cast("long") for c in longs], "base_failed", "kept", "likeness")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the sixteen strongest directions of all of them; null deviation if it exceeds 64 bits."""
+    found = whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
