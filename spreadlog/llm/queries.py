@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadlog.llm.counting import count_tokens
 from spreadlog.llm.decontaminate import contamination
 from spreadlog.llm.language import language_of, learn
 from spreadlog.llm.lines import without_common_lines
@@ -20,6 +21,8 @@ from spreadlog.llm.whitening import whiten
 
 #: The id that closes a document.
 END = 2
+#: Tokens that a model reads at once; longer documents have to be cut.
+TOKEN_LIMIT = 1024
 #: Hosts and paths whose pages are known to be wanted or not.
 URL_RULES = [
     HostRule("allow", "com", "/"),
@@ -34,9 +37,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """Path of the vocabulary file used for packing, in ``folder`` or the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Path of a vocabulary file, by default the one for packing, in ``folder`` or the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +113,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the sixteen strongest directions of all of them; null deviation if it exceeds 64 bits."""
     found = whiten(_table(spark, data_dir, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and byte-level tokens each document has, and whether that is more than a model reads at once."""
+    found = count_tokens(_table(spark, data_dir, "documents"), vocabulary(name="byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

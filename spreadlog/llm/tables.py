@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from spreadlog.session import fresh_folder
 
 #: Cells that a table may hold and still be sent whole to every executor (16 bytes each at most).
 BROADCAST_CELLS = 1_000_000
+#: Bytes of texts that a task works on at a time.
+PART_BYTES = 1 << 21
 
 
 def cut(df: DataFrame, name: str) -> DataFrame:
@@ -36,8 +40,20 @@ def light(table: DataFrame, cells: Column | int = 1) -> DataFrame:
     return F.broadcast(table) if total <= BROADCAST_CELLS else table
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Spark's batches in smaller ones, so that a task works on few texts at a time."""
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Spark's batches in smaller ones, so that a task works on few texts at a time.
+
+    A part has up to ``rows`` rows, and texts of up to ``size`` bytes unless a single one is longer.
+    """
     for batch in batches:
-        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+        ends = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                ends += pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+        ends, at = ends.cumsum(), 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, "right"))))
+            yield batch.slice(at, end - at)
+            at = end
     pa.default_memory_pool().release_unused()  # Spark keeps the worker for other work
