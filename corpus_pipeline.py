@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps,
 with the same columns; the last returns the packed pieces.  ``run`` writes
 each stage's result to the session's shared folder and reads it again for the
-next, so a lost executor never repeats an earlier stage.
+next, so a lost executor never repeats an earlier stage.  Tables that only one
+stage needs are deleted when it ends, and all but the last result at the end.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from spreadlog.llm.lines import without_common_lines
 from spreadlog.llm.packing import pack
 from spreadlog.llm.queries import END, vocabulary
 from spreadlog.llm.simhash import near_duplicates
-from spreadlog.llm.tables import cut, light
+from spreadlog.llm.tables import cut, light, temporary_tables
 
 _ROW = "_stage_row"
 
@@ -80,6 +81,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the table ``documents`` of ``data_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = cut(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with temporary_tables(spark) as results:
+        for name, stage in STAGES:
+            with temporary_tables(spark) as inner:
+                docs = cut(stage(spark, docs, data_dir), name.replace(" ", "-"))
+                results.append(inner.pop())
+        results.pop()
     return docs

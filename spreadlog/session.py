@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller made with ``fresh_folder`` and needs no longer."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it is absent)."""
     if not path_exists(spark, path):
