@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlog.session import fresh_folder
+from spreadlog.session import fresh_folder, remove_folder
 
 #: Cells that a table may hold and still be sent whole to every executor (16 bytes each at most).
 BROADCAST_CELLS = 1_000_000
 #: Bytes of texts that a task works on at a time.
 PART_BYTES = 1 << 21
+#: Rows that Spark hands to a Python worker at once while a table is written; its own default is ten times as many.
+BATCH_ROWS, _BATCH_SETTING = "1000", "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+_written: list[list[str]] = []
+_kept: dict[tuple, Any] = {}
 
 
 def cut(df: DataFrame, name: str) -> DataFrame:
@@ -24,9 +31,36 @@ def cut(df: DataFrame, name: str) -> DataFrame:
     Later steps then read the table instead of computing it again, also after
     executors were lost.
     """
-    path = fresh_folder(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_folder(df.sparkSession, f"llm/{name}")
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
+    for paths in _written[-1:]:
+        paths.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Deletes the tables that ``cut`` writes inside, but for those taken off the list that this gives."""
+    _written.append(paths := [])
+    try:
+        yield paths
+    finally:
+        _written.remove(paths)
+        for path in paths:
+            remove_folder(spark, path)
+
+
+def kept(build: Callable[..., Any], *args: Any) -> Any:
+    """``build(*args)``, which a Python worker keeps for its next tasks until something else is to be kept."""
+    if (build, args) not in _kept:
+        _kept.clear()  # before the next one takes memory
+        _kept[build, args] = build(*args)
+    return _kept[build, args]
 
 
 def light(table: DataFrame, cells: Column | int = 1) -> DataFrame:

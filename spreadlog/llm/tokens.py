@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlog.llm.tables import in_parts
+from spreadlog.llm.tables import in_parts, kept
 
 #: Rows whose words are looked up together.
 ROWS = 1000
@@ -28,7 +27,7 @@ class Memory:
     """Ids of words by the words' 64-bit hashes, in arrays: about 30 bytes a word."""
 
     #: Words remembered; frequent ones come early.
-    SIZE = 2_000_000
+    SIZE = 250_000
 
     def __init__(self) -> None:
         self.keys, self.starts, self.ends = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
@@ -73,6 +72,8 @@ class WordCache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        if self.tokenizer.encode("Aa", add_special_tokens=False).ids != self.tokenizer.encode("aa", add_special_tokens=False).ids:
+            raise ValueError(f"{path} tells capital letters apart")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known = Memory()
@@ -116,10 +117,8 @@ class WordCache:
         return (data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()))
 
 
-@lru_cache(maxsize=1)
 def _cache(path: str) -> WordCache:
-    """Kept for all tasks of a Python worker."""
-    return WordCache(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
+    return kept(WordCache, path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int | None = None) -> DataFrame:

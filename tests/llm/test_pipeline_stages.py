@@ -1,5 +1,9 @@
 """Stages of the corpus pipeline on small tables."""
 
+import os
+
+import pytest
+
 import corpus_pipeline
 
 
@@ -20,3 +24,15 @@ def test_the_right_rows_go_when_files_are_split_anew(spark, resplit, monkeypatch
     monkeypatch.setattr(corpus_pipeline, "cut", cut)
     kept = corpus_pipeline._without(docs, lambda rows: rows.filter("text like '%7'"))
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(80) if i % 10 != 7]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+@pytest.mark.parametrize("rows", [0, 30])
+def test_all_stages(spark, tmp_path, rows):
+    words = "one two three four five six seven eight nine ten eleven twelve"
+    texts = [None, "123", f"it said {words} and more", *(f"text {i} " + " ".join(f"w{i * j % 97}x" for j in range(20, 60)) for i in range(rows))]
+    docs = [(i, t, "en" if i % 2 else None, f"s{i % 3}", len(t or "")) for i, t in enumerate(texts[: rows + 3 if rows else 0])]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", words)] if rows else [], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(range(3, rows + 3) if rows else [])
