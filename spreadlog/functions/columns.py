@@ -56,6 +56,14 @@ def session_of(ts: str | Column = "timestamp", morning: Sequence[str] = MORNING_
     return F.when(hour_of(ts).isin(list(morning)), F.lit(MORNING)).otherwise(F.lit(AFTERNOON))
 
 
+def trade_time(date: str | Column = "date", ts: str | Column = "timestamp") -> Column:
+    """Date and logged time of day (H:mm:ss, a fraction allowed) as one moment without time zone; NULL if not valid."""
+    text = F.concat_ws(" ", F.date_format(_col(date), "yyyy-MM-dd"), _col(ts))
+    return F.when(
+        _col(date).isNotNull() & _col(ts).rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"), text.try_cast("timestamp_ntz")
+    )
+
+
 def exact_avg(c: str | Column) -> Column:
     """Average of a DECIMAL(18,6) column with sixteen places, so that rounding it later is exact."""
     c = _col(c)

@@ -13,12 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadlog.operators import approx, cleaning, quality, quotes, rankings, reports, signals, timeline
+from spreadlog.operators import approx, asof, cleaning, quality, quotes, rankings, reports, risk, signals, timeline
 from spreadlog.plans import loading, runs
 from spreadlog.schema import STORE_COLUMNS, STORE_SCHEMA
-from spreadlog.session import fresh_folder
+from spreadlog.session import fresh_folder, materialize
 from spreadlog.sources import export, store
-from spreadlog.sources.raw import raw_lines, read_raw_tables
+from spreadlog.sources.raw import RAW_TABLES, raw_lines, read_raw_tables
 from spreadlog.sources.store import TradeStore, layout_for_lookups
 from spreadlog.streaming import jobs
 from spreadlog.streaming.quotes import quote_stream, store_quotes, stored_quotes
@@ -467,3 +467,37 @@ def implied_volatility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_to_signal_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals of the box spreads found in the quote feed, with quotes, spreads and counts stored."""
     return runs.quote_to_signal_run(quote_api_ingest(spark, data_dir), fresh_folder(spark, "quote-run"))
+
+
+def profit_after_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each trade earns when its payoff is valued with the interest rate last quoted before it."""
+    return asof.profit_after_interest(records(spark, data_dir), _quotes(spark, data_dir))
+
+
+# Risk
+
+def unusual_profit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each trade's profit lies from its symbol's recent profits, newer trades weighing more."""
+    return risk.unusual_profit_scores(records(spark, data_dir))
+
+
+def profit_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5% point of each symbol's paper profits over the last 30 days, for every day, from daily summaries."""
+    return risk.profit_at_risk(materialize(risk.daily_profit_sketches(records(spark, data_dir))))
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods over which each symbol's profit per share varied steadily."""
+    return risk.volatility_regimes(records(spark, data_dir))
+
+
+# Checks of symbols and files
+
+def mistyped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that a single typing slip separates from another one."""
+    return quality.mistyped_symbols(records(spark, data_dir))
+
+
+def log_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every column of every raw log file holds, known to the store or not."""
+    return quality.log_column_report([spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet") for t in RAW_TABLES])
