@@ -407,6 +407,15 @@ def stream_cumulative_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_snapshot(spark, out)
 
 
+def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of trading per symbol kept by a streaming job, late lines included."""
+    out = fresh_folder(spark, "stream-bursts")
+    jobs.stream_trade_bursts(
+        _raw_stream(spark, data_dir), out, fresh_folder(spark, "stream-bursts-checkpoint")
+    ).awaitTermination()
+    return jobs.read_snapshot(spark, out)
+
+
 def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals kept up to date by a streaming job, settled after all files."""
     out = fresh_folder(spark, "stream-signals")
@@ -501,3 +510,8 @@ def mistyped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every column of every raw log file holds, known to the store or not."""
     return quality.log_column_report([spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet") for t in RAW_TABLES])
+
+
+def reloaded_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files whose records are stored, or waiting to be loaded, under another file name."""
+    return quality.reloaded_file_check(clean_records(spark, data_dir), records(spark, data_dir))

@@ -4,11 +4,10 @@ import datetime as dt
 import itertools
 import math
 import random
-from decimal import Decimal
 
 import pytest
 
-from spreadlog.operators import asof, quality, risk
+from spreadlog.operators import asof, quality, risk, timeline
 from spreadlog.plans import catalog
 from tests.helpers import duck_rows, make_records, rows_of, same_rows
 
@@ -147,6 +146,33 @@ def test_columns_of_log_files(spark):
     }
 
 
+def test_files_loaded_again_are_reported(spark):
+    """Made-up files: b is a copy of a in another order, c shares one record with the store, d is new."""
+    row = lambda name, profit, time="10:00:00": {"file_name": name, "total_paper_profit": profit, "timestamp": time}
+    new = make_records(spark, [row("a", 1), row("a", 2), row("a", 2), row("b", 2), row("b", 1), row("c", 3), row("c", None), row("c", 5), row("d", 6)])
+    stored = make_records(spark, [row("old", 3), row("older", None), row(None, 6), row("c", 5)])
+    found = {tuple(r) for r in quality.reloaded_file_check(new, stored).collect()}
+    assert found == {("a", 2, 2, "b", 1.0), ("b", 2, 2, "a", 1.0), ("c", 3, 2, "old", 0.3333), ("d", 1, 0, None, 0.0)}
+
+
+def test_bursts_end_with_a_gap(spark):
+    times = ["9:00:00", "09:04:59.5", "09:09:59.4", "09:14:59.4", "09:14:59.4", None, "9:5", "23:59:00", "00:01:00"]
+    rows = [{"timestamp": t, "total_paper_profit": None if i == 3 else i, "date": START + dt.timedelta(i == 8)} for i, t in enumerate(times)]
+    rows += [{"timestamp": "09:02:00", "symbol": "B"}, {"timestamp": "09:02:00", "symbol": None}, {"date": None}]
+    found = timeline.trade_bursts(make_records(spark, rows)).orderBy("symbol", "burst_start").collect()
+    assert [(r.symbol, str(r.burst_start)[5:], str(r.burst_end)[5:], r.trades, r.total_profit) for r in found] == [
+        ("AAA", "01-01 09:00:00", "01-01 09:09:59.400000", 3, 3.0), ("AAA", "01-01 09:14:59.400000", "01-01 09:14:59.400000", 2, 4.0),
+        ("AAA", "01-01 23:59:00", "01-02 00:01:00", 2, 15.0), ("B", "01-02 09:02:00", "01-02 09:02:00", 1, None),
+    ]
+
+
+def test_streamed_bursts_equal_those_of_the_table(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    batch = timeline.trade_bursts(catalog.clean_records(spark, data)).select("symbol", "burst_start", "burst_end", "trades", "total_profit")
+    streamed = catalog.stream_trade_bursts(spark, data)
+    assert streamed.columns == batch.columns and same_rows(rows_of(streamed), rows_of(batch))
+
+
 def test_empty_tables(spark):
     none = make_records(spark, [])
     quotes = spark.createDataFrame([], "quote_id long, symbol string, quote_time timestamp_ntz, spot_price decimal(18,6), risk_free_rate decimal(18,6)")
@@ -157,7 +183,8 @@ def test_empty_tables(spark):
         assert found.count() == 0
 
 
-@pytest.mark.parametrize("name, sql", [("profit_after_interest", asof.PROFIT_AFTER_INTEREST_SQL), ("mistyped_symbols", quality.MISTYPED_SYMBOLS_SQL)])
+@pytest.mark.parametrize("name, sql", [("profit_after_interest", asof.PROFIT_AFTER_INTEREST_SQL), ("mistyped_symbols", quality.MISTYPED_SYMBOLS_SQL),
+    ("reloaded_file_check", quality.RELOADED_FILE_CHECK_SQL)])
 def test_reference_sql(spark, data_root, name, sql):
     data = f"{data_root}/sf0.01"
     assert same_rows(rows_of(getattr(catalog, name)(spark, data)), duck_rows(data, sql))
