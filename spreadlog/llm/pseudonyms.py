@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 #: Rounds of the network; each changes one half by a keyed hash of the other.
 ROUNDS = 8
 
-_EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_EMAIL = r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-_DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-_SOCIAL = r"\d{3}-\d\d-\d{4}"
+#: Patterns of dates and how Spark writes them.
+_DATES = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd", r"\d{4}/\d\d/\d\d": "yyyy/MM/dd", r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d\d-\d\d-\d{4}": "dd-MM-yyyy", r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+}
+_DATE = "|".join(_DATES)
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}"
+#: No area 000, 666 or from 900, no group 00 and no serial number 0000 was ever given out.
+_SOCIAL = r"(?!000|666|9)\d{3}(?:-(?!00)\d\d-| (?!00)\d\d )(?!0000)\d{4}"
 _OTHER = rf"(?:{_ADDRESS}|{_DATE}|{_PHONE}|{_SOCIAL})(?![A-Za-z0-9_]|[.-]\d)"
 #: A group of digits that no letter or decimal point follows, also not after a hyphen.
 _GROUP = r"\d++(?!-?[A-Za-z_]|\.\d|-\d++(?:[A-Za-z_]|\.\d))"
@@ -29,7 +35,7 @@ _GROUP = r"\d++(?!-?[A-Za-z_]|\.\d|-\d++(?:[A-Za-z_]|\.\d))"
 _CARDS = rf"(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:(?:-| (?!{_OTHER})){_GROUP})*+"
 #: Everything that may be personal data; longer formats come before those they start with.
 PATTERN = (
-    rf"(?<![A-Za-z0-9._%+-]){_EMAIL}"
+    rf"(?<![\p{{L}}\p{{N}}._%+-]){_EMAIL}"
     rf"|(?<![A-Za-z0-9_.-])(?:{_OTHER}|{_CARDS})"
 )
 
@@ -169,10 +175,11 @@ def pseudonyms(found: Column, key: str) -> Column:
     single = (
         F.when(F.contains(found, F.lit("@")), _email(found, key))
         .when(whole(_ADDRESS), _address(found, key))
-        .when(whole(r"\d{4}-\d\d-\d\d"), _date(found, key, "yyyy-MM-dd"))
-        .when(whole(r"\d\d\.\d\d\.\d{4}"), _date(found, key, "dd.MM.yyyy"))
-        .when(whole(r"\d\d/\d\d/\d{4}"), _date(found, key, "MM/dd/yyyy"))
-        .when(whole(_PHONE), _phone(found, key))
+    )
+    for pattern, shape in _DATES.items():
+        single = single.when(whole(pattern), _date(found, key, shape))
+    single = (
+        single.when(whole(_PHONE), _phone(found, key))
         .when(whole(_SOCIAL), permute_text(found, key, "social"))
     )
     one = F.array(F.struct(found.alias("old"), single.alias("new")))
@@ -184,8 +191,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     All other columns and rows stay as they are.  A null text stays null.
     Matches that fail validation, such as a card number with a wrong check
-    digit or a 31st of February, stay in the text.
+    digit or a 31st of February, stay in the text, and so do phone numbers
+    written as plain digits, which nothing tells from other numbers.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     kept = [c for c in docs.columns if c != "n_replaced"]
     likely = F.col("text").rlike("[0-9@]")
     parts = docs.select(*kept).withColumn(

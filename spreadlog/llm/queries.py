@@ -91,9 +91,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data; the environment variable PSEUDONYM_KEY holds the secret key."""
-    return pseudonymize(_table(spark, data_dir, "documents"), os.environ.get("PSEUDONYM_KEY", "spreadlog"))
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms for personal data; without ``key``, PSEUDONYM_KEY must hold the secret one."""
+    return pseudonymize(_table(spark, data_dir, "documents"), key or os.environ["PSEUDONYM_KEY"])
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
