@@ -91,6 +91,34 @@ FROM pairs WHERE strike_high - strike_low - net_exec_cost > 0
 """
 
 
+def price_trend(quotes: DataFrame) -> DataFrame:
+    """Each underlying's first, highest, lowest and last price of every day, and the change from its day before.
+
+    Of several quotes at one moment, the one with the earliest expiry and then the lowest strike counts.
+    """
+    priced = quotes.where("spot_price IS NOT NULL")
+    first = F.struct("quote_time", "expiry", "strike")
+    last = F.struct("quote_time", (-F.unix_date("expiry")).alias("e"), (-F.col("strike")).alias("s"))
+    daily = priced.groupBy("symbol", F.to_date("quote_time").alias("date")).agg(
+        F.min_by("spot_price", first).alias("open"), F.max("spot_price").alias("high"),
+        F.min("spot_price").alias("low"), F.max_by("spot_price", last).alias("close"),
+    )
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    return daily.withColumn("change", (F.col("close") - before).cast(AMOUNT))
+
+
+PRICE_TREND_SQL = f"""
+WITH q AS (
+  SELECT *, CAST(quote_time AS DATE) AS day FROM ({CURRENT_QUOTES_SQL}) WHERE spot_price IS NOT NULL
+), d AS (
+  SELECT symbol, day AS date, first(spot_price ORDER BY quote_time, expiry, strike) AS open, max(spot_price) AS high,
+         min(spot_price) AS low, first(spot_price ORDER BY quote_time DESC, expiry, strike) AS close
+  FROM q GROUP BY 1, 2
+)
+SELECT *, close - lag(close) OVER (PARTITION BY symbol ORDER BY date) AS change FROM d
+"""
+
+
 def box_spread_lifetimes(quotes: DataFrame) -> DataFrame:
     """Unbroken runs of a day's snapshots in which a pair of strikes was on offer at a profit."""
     day = ["symbol", "expiry", "date"]

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlog.functions.columns import exact_avg, r2, r4, session_of, sign_of
@@ -159,6 +159,29 @@ def indexed_signals(
     )
 
 
+def signal_backtest(records: DataFrame, window: int = 10, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Whether the signals pay: each day's and all earlier profit of the trades they say to take, beside all trades.
+
+    A trade is taken if the latest signal before it, HOLD aside, is BUY.  One
+    row per symbol and date; a NULL date comes after all others.
+    """
+    seq = sequence_signals(records, [window], block_rows, previous_signal=True)
+    before, place = F.col(f"_prev{window}"), F.col("trade_index") * 2
+    # The latest of the marks is the largest one; it is odd after a BUY.
+    mark = F.when(before == "BUY", place + 1).when(before == "SELL", place)
+    marked = running_max_by_series(seq.withColumn("_mark", mark), "_mark", "_latest", block_rows)
+    taken, profit = F.coalesce(F.col("_latest") % 2 == 1, F.lit(False)), F.coalesce("total_paper_profit", F.lit(0))
+    daily = marked.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("trades"), F.count_if(taken).alias("taken_trades"),
+        F.sum(F.when(taken, profit).otherwise(0)).alias("_taken"), F.sum(profit).alias("_all"),
+    )
+    so_far = Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "symbol", "date", "trades", "taken_trades", r2("_taken").alias("taken_profit"),
+        r2(F.sum("_taken").over(so_far)).alias("cumulative_taken"), r2(F.sum("_all").over(so_far)).alias("cumulative_all"),
+    )
+
+
 def signal_counts(signals: DataFrame) -> DataFrame:
     """How often each signal occurs per symbol."""
     return (

@@ -515,3 +515,13 @@ def log_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reloaded_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log files whose records are stored, or waiting to be loaded, under another file name."""
     return quality.reloaded_file_check(clean_records(spark, data_dir), records(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, the profit of following the signals beside that of taking every trade."""
+    return signals.signal_backtest(records(spark, data_dir))
+
+
+def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily first, highest, lowest and last price of every underlying, from the quotes."""
+    return quotes.price_trend(_quotes(spark, data_dir))

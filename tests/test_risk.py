@@ -7,8 +7,9 @@ import random
 
 import pytest
 
-from spreadlog.operators import asof, quality, risk, timeline
+from spreadlog.operators import asof, quality, quotes, risk, signals, timeline
 from spreadlog.plans import catalog
+from tests import brute
 from tests.helpers import duck_rows, make_records, rows_of, same_rows
 
 START = dt.date(2024, 1, 1)
@@ -173,6 +174,23 @@ def test_streamed_bursts_equal_those_of_the_table(spark, data_root):
     assert streamed.columns == batch.columns and same_rows(rows_of(streamed), rows_of(batch))
 
 
+@pytest.mark.parametrize("block", [5, 1 << 16])
+def test_backtest_follows_the_last_signal(spark, block):
+    records, expected = trades(spark, 7, 300), {}
+    said = {k[0]: v[2] for k, v in brute.signals([r.asDict() for r in records.collect()], 10).items()}
+    for symbol, rows in in_order(records).items():
+        latest, taken_so_far, all_so_far = None, 0, 0
+        for r in rows:
+            taken, profit = latest == "BUY", r.total_paper_profit or 0
+            day = expected.setdefault((symbol, r.date), [0, 0, 0, 0, 0])
+            taken_so_far, all_so_far = taken_so_far + taken * profit, all_so_far + profit
+            day[:] = day[0] + 1, day[1] + taken, day[2] + taken * profit, taken_so_far, all_so_far
+            latest = said[r.id] if said[r.id] != "HOLD" else latest
+    found = {(r.symbol, r.date): list(r)[2:] for r in signals.signal_backtest(records, block_rows=block).collect()}
+    assert sum(v[1] for v in found.values()) > 20
+    assert found == {k: [v[0], v[1], *(float(x) for x in v[2:])] for k, v in expected.items()}
+
+
 def test_empty_tables(spark):
     none = make_records(spark, [])
     quotes = spark.createDataFrame([], "quote_id long, symbol string, quote_time timestamp_ntz, spot_price decimal(18,6), risk_free_rate decimal(18,6)")
@@ -184,7 +202,7 @@ def test_empty_tables(spark):
 
 
 @pytest.mark.parametrize("name, sql", [("profit_after_interest", asof.PROFIT_AFTER_INTEREST_SQL), ("mistyped_symbols", quality.MISTYPED_SYMBOLS_SQL),
-    ("reloaded_file_check", quality.RELOADED_FILE_CHECK_SQL)])
+    ("reloaded_file_check", quality.RELOADED_FILE_CHECK_SQL), ("price_trend", quotes.PRICE_TREND_SQL)])
 def test_reference_sql(spark, data_root, name, sql):
     data = f"{data_root}/sf0.01"
     assert same_rows(rows_of(getattr(catalog, name)(spark, data)), duck_rows(data, sql))
