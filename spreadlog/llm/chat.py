@@ -10,14 +10,19 @@ states, from which the turns follow.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadlog.llm.tables import in_parts
+
 ROLES = ("system", "user", "assistant")
 #: A state for each role's first line and for its further lines.
 STATES = [(role, first) for role in ROLES for first in (True, False)]
@@ -30,8 +35,6 @@ SPEAKERS = {
 _ROLE_OF = {name: role for role, names in SPEAKERS.items() for name in names.split()}
 #: A short name before a colon, perhaps in brackets or behind signs: "User:", "### Assistant:", "[AI]:".
 _MARKER = re.compile(r"\s*[#>*\[<(|]*\s*([A-Za-z]{1,12})\s*[\])>*|]*\s*:[*\s]*")
-#: Transcripts that the model is fitted on at most.
-EXAMPLES = 4000
 
 
 def marker(line: str) -> tuple[str, int]:
@@ -64,8 +67,28 @@ class Model(NamedTuple):
     emit: tuple[np.ndarray, ...]
 
 
-def fit(examples: list[list[tuple[str, bool, str]]]) -> Model:
-    """A model from transcripts whose lines are given as (role, begins a turn, line)."""
+#: What ``tally`` counts besides the values of each feature.
+_START, _STEP = -2, -1
+
+
+def tally(examples: Iterable[list[tuple[str, bool, str]]]) -> Counter[tuple[int, int, int]]:
+    """How often the states of labelled transcripts start, follow each other, and show each value of each feature.
+
+    A transcript's lines are given as (role, begins a turn, line); keys are
+    (feature, ``_START`` or ``_STEP``; state; value or next state).
+    """
+    counts: Counter[tuple[int, int, int]] = Counter()
+    for lines in examples:
+        states = [STATES.index((role, first)) for role, first, _ in lines]
+        counts.update((_START, state, 0) for state in states[:1])
+        counts.update((_STEP, a, b) for a, b in zip(states, states[1:]))
+        for state, seen in zip(states, observe([line for _, _, line in lines])):
+            counts.update((k, state, value) for k, value in enumerate(seen))
+    return counts
+
+
+def fit(counts: dict[tuple[int, int, int], int]) -> Model:
+    """The model that the counts of ``tally`` make likeliest, with a little left for what they lack."""
     n = len(STATES)
     start, step = np.full(n, 0.1), np.full((n, n), 0.1)
     for (i, (role, _)), (j, (after, first)) in product(enumerate(STATES), repeat=2):
@@ -73,15 +96,11 @@ def fit(examples: list[list[tuple[str, bool, str]]]) -> Model:
             step[i, j] = 1e-9  # only a first line changes the speaker
     start[[not first for _, first in STATES]] = 1e-9
     emit = [np.full((n, size), 0.1) for size in _SIZES]
-    for lines in examples:
-        states = [STATES.index((role, first)) for role, first, _ in lines]
-        if states:
-            start[states[0]] += 1
-        for a, b in zip(states, states[1:]):
-            step[a, b] += 1
-        for state, seen in zip(states, observe([line for _, _, line in lines])):
-            for feature, value in zip(emit, seen):
-                feature[state, value] += 1
+    for (part, state, value), count in counts.items():
+        if part == _START:
+            start[state] += count
+        else:
+            (step if part == _STEP else emit[part])[state, value] += count
     normal = lambda x: np.log(x / x.sum(axis=-1, keepdims=True))
     return Model(normal(start), normal(step), tuple(map(normal, emit)))
 
@@ -122,14 +141,27 @@ def render(said: list[tuple[str, str]]) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said)
 
 
-def learn(labelled: DataFrame, examples: int = EXAMPLES) -> Model:
-    """A model from at most ``examples`` rows of ``labelled`` (lines), drawn by their hash.
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[tuple[int, int, int]] = Counter()
+    for part in in_parts(batches):
+        counts += tally([(x["role"], x["first"], x["line"] or "") for x in lines] for lines in part.column(0).to_pylist())
+    rows = [(*key, n) for key, n in counts.items()]
+    yield pa.RecordBatch.from_pylist([dict(zip(("part", "state", "value", "n"), row)) for row in rows], _TALLY)
+
+
+_TALLY = pa.schema([("part", pa.int64()), ("state", pa.int64()), ("value", pa.int64()), ("n", pa.int64())])
+
+
+def learn(labelled: DataFrame) -> Model:
+    """A model from all rows of ``labelled`` (lines), an array of structs (role, first, line).
 
-    ``lines`` is an array of structs (role, first, line).  Rows with other roles are left out.
+    Rows with a null or unknown role are left out.  Tasks count, so the driver
+    gets a few hundred sums however many transcripts there are.
     """
-    known = F.forall("lines", lambda x: x["role"].isin(*ROLES))
-    rows = labelled.select("lines").filter(known).orderBy(F.xxhash64("lines")).limit(examples).collect()
-    return fit([[(x["role"], x["first"], x["line"] or "") for x in r["lines"]] for r in rows])
+    known = F.forall("lines", lambda x: F.coalesce(x["role"].isin(*ROLES), F.lit(False)) & x["first"].isNotNull())
+    counts = labelled.select("lines").filter(known).mapInArrow(_tallies, "part long, state long, value long, n long")
+    rows = counts.groupBy("part", "state", "value").agg(F.sum("n").alias("n")).collect()
+    return fit({(r["part"], r["state"], r["value"]): r["n"] for r in rows})
 
 
 def format_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
@@ -137,6 +169,7 @@ def format_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
 
     ``turns`` is an array of structs (role, text), ``rendered`` the same in
     one text.  A null or blank transcript has no turns and is rendered empty.
+    Every turn gets one of the three roles, also where nobody is named.
     """
 
     @F.pandas_udf("turns array<struct<role: string, text: string>>, rendered string")

@@ -16,7 +16,7 @@ from spreadlog.llm.pseudonyms import pseudonymize
 from spreadlog.llm.quality import judge
 from spreadlog.llm.secrets import find_secrets
 from spreadlog.llm.simhash import near_duplicates
-from spreadlog.llm.urls import HostRule, judge_urls
+from spreadlog.llm.urls import HostRule, judge_urls, unwanted
 from spreadlog.llm.whitening import whiten
 
 #: The id that closes a document.
@@ -97,8 +97,9 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page, by its URL."""
-    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether to allow or block each page by its URL, learned from the texts of all pages."""
+    pages = _table(spark, data_dir, "pages")
+    return judge_urls(pages.withColumn("unwanted", unwanted(F.col("html"))), URL_RULES)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
