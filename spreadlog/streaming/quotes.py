@@ -16,8 +16,8 @@ QUOTE_SCHEMA = (
 
 
 def quote_stream(spark: SparkSession, landing: str, glob: str = "*.parquet") -> DataFrame:
-    """Quotes of the feed's files as they land in ``landing``."""
-    return spark.readStream.schema(QUOTE_SCHEMA).option("pathGlobFilter", glob).parquet(landing)
+    """Quotes of the feed's files as they land in ``landing``, or in folders there whose names match ``glob``."""
+    return spark.readStream.schema(QUOTE_SCHEMA).parquet(f"{landing.rstrip('/')}/{glob}")
 
 
 def store_quotes(quotes: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
