@@ -41,3 +41,8 @@ def test_quotes_of_a_table_in_part_files(spark, tmp_path, data_root):
     quotes.repartition(3).write.parquet(str(tmp_path / "option_quotes.parquet"))
     found = catalog.quote_api_ingest(spark, str(tmp_path))
     assert found.count() == catalog.quote_api_ingest(spark, f"{data_root}/sf0.001").count() > 0
+
+
+def test_hourly_profit_of_tables_in_part_files(spark, tables):
+    found = catalog.stream_hourly_windows(spark, tables).select("symbol", "trades", "total_profit")
+    assert same_rows(rows_of(found), [("AAA", 30, 43500.0), ("BBB", 3, 3000.0)])
