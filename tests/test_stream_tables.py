@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from spreadlog.operators import reports
 from spreadlog.operators.timeline import cumulative_profit
 from spreadlog.plans import catalog
 from tests.helpers import rows_of, same_rows
@@ -46,3 +47,8 @@ def test_quotes_of_a_table_in_part_files(spark, tmp_path, data_root):
 def test_hourly_profit_of_tables_in_part_files(spark, tables):
     found = catalog.stream_hourly_windows(spark, tables).select("symbol", "trades", "total_profit")
     assert same_rows(rows_of(found), [("AAA", 30, 43500.0), ("BBB", 3, 3000.0)])
+
+
+def test_symbol_summary_of_tables_in_part_files(spark, tables):
+    want = reports.symbol_summary(catalog.clean_records(spark, tables))
+    assert same_rows(rows_of(catalog.stream_symbol_summary(spark, tables)), rows_of(want))
