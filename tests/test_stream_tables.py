@@ -52,3 +52,8 @@ def test_hourly_profit_of_tables_in_part_files(spark, tables):
 def test_symbol_summary_of_tables_in_part_files(spark, tables):
     want = reports.symbol_summary(catalog.clean_records(spark, tables))
     assert same_rows(rows_of(catalog.stream_symbol_summary(spark, tables)), rows_of(want))
+
+
+def test_bursts_of_tables_in_part_files(spark, tables):
+    found = catalog.stream_trade_bursts(spark, tables).select("symbol", "trades", "total_profit")
+    assert same_rows(rows_of(found), [("AAA", 30, 43500.0), *[("BBB", 1, 1000.0 * k) for k in range(3)]])
