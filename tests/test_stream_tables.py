@@ -5,10 +5,12 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spreadlog.operators import reports
 from spreadlog.operators.timeline import cumulative_profit
 from spreadlog.plans import catalog
+from tests import brute
 from tests.helpers import rows_of, same_rows
 
 
@@ -57,3 +59,26 @@ def test_symbol_summary_of_tables_in_part_files(spark, tables):
 def test_bursts_of_tables_in_part_files(spark, tables):
     found = catalog.stream_trade_bursts(spark, tables).select("symbol", "trades", "total_profit")
     assert same_rows(rows_of(found), [("AAA", 30, 43500.0), *[("BBB", 1, 1000.0 * k) for k in range(3)]])
+
+
+def test_signals_of_tables_in_part_files(spark, tables):
+    lines = catalog.clean_records(spark, tables).collect()
+    want = brute.signals([{**r.asDict(), "id": i} for i, r in enumerate(lines)], 10)
+    want = [(r.symbol, r.timestamp, want[i,][2]) for i, r in enumerate(lines)]
+    found = catalog.stream_trade_signals(spark, tables).select("symbol", "timestamp", "signal")
+    assert same_rows(rows_of(found), want)
+
+
+def test_trades_of_one_moment_follow_their_part_files(spark, tmp_path):
+    """Made-up lines of one log file in two part files, all at the same time: line numbers start anew in the second."""
+    (tmp_path / "trade_log.parquet").mkdir()
+    profits = [k * k % 11 for k in range(24)]
+    for part in range(2):
+        pq.write_table(pa.table({
+            "date": ["02-01-2024"] * 12, "timestamp": ["09:15:00"] * 12, "symbol": ["AAA"] * 12, "file_name": ["a.csv"] * 12,
+            "profit_per_share": [str(p) for p in profits[12 * part :][:12]],
+        }), tmp_path / "trade_log.parquet" / f"part-{part}.parquet")
+    rows = [{"id": i, "symbol": "AAA", "date": "2024-01-02", "timestamp": "09:15:00", "profit_per_share": p} for i, p in enumerate(profits)]
+    want = sorted((float(rows[i]["profit_per_share"]), s[2]) for (i,), s in brute.signals(rows, 10).items())
+    found = catalog.stream_trade_signals(spark, str(tmp_path)).select(F.col("profit_per_share").cast("double"), "signal")
+    assert sorted(map(tuple, found.collect())) == want
