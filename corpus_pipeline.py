@@ -3,8 +3,8 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps,
 with the same columns; the last returns the packed pieces.  ``run`` writes
 each stage's result to the session's shared folder and reads it again for the
-next, so a lost executor never repeats an earlier stage.  Tables that only one
-stage needs are deleted when it ends, and all but the last result at the end.
+next, so a lost executor never repeats an earlier stage.  When a stage ends,
+the tables that only it needed are deleted, the result before it included.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from spreadlog.llm.packing import pack
 from spreadlog.llm.queries import END, vocabulary
 from spreadlog.llm.simhash import near_duplicates
 from spreadlog.llm.tables import cut, light, temporary_tables
+from spreadlog.session import remove_folder
 
 _ROW = "_stage_row"
 
@@ -86,5 +87,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             with temporary_tables(spark) as inner:
                 docs = cut(stage(spark, docs, data_dir), name.replace(" ", "-"))
                 results.append(inner.pop())
+            for path in results[:-1]:
+                remove_folder(spark, path)
+            del results[:-1]
         results.pop()
     return docs

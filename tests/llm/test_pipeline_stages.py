@@ -5,6 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from spreadlog.session import checkpoint_root, list_subfolders
 
 
 def test_one_copy_of_a_widely_copied_text_stays(spark):
@@ -36,3 +37,17 @@ def test_all_stages(spark, tmp_path, rows):
     spark.createDataFrame([("a", words)] if rows else [], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(range(3, rows + 3) if rows else [])
+
+
+def test_only_the_last_result_is_kept_while_stages_run(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "text")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    present = lambda: [n for n in list_subfolders(spark, f"{checkpoint_root(spark)}/spreadlog/llm") if n.startswith("kept-stage")]
+    before, seen = len(present()), []
+
+    def stage(spark, docs, data_dir):
+        seen.append(len(present()) - before)
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"kept stage {i}", stage) for i in range(4)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert seen == [0, 1, 1, 1] and len(present()) - before == 1
