@@ -19,8 +19,6 @@ from spreadlog.llm.tables import cut
 BUCKETS = 1 << 16
 #: Parts that texts are split into by their hash; a model for each leaves its texts out.
 FOLDS = 2
-#: Trusted texts that the target model is fitted on at most, drawn by the hash of their id.
-TRUSTED = 20_000
 #: N-grams of the raw corpus that are mixed into the target model.
 PRIOR = 4 * BUCKETS
 #: Mean log-likelihood ratio per n-gram below which a text is unlike the trusted ones.
@@ -97,9 +95,15 @@ def fit(measured: DataFrame, trusted: DataFrame) -> DataFrame:
     """(bucket, weights): for each fold, the log-likelihood ratio of an n-gram, trusted texts against all, without that fold.
 
     ``trusted`` has the doc_id of trusted rows of ``measured``.  Without any, all weights are zero.
+    Only ids are shuffled to find these rows.  Each task then gets a bit for
+    every row, 64 to a number; ``row`` counts without gaps within a partition.
     """
-    drawn = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
-    marked = measured.join(F.broadcast(drawn.withColumn("good", F.lit(1))), "doc_id", "left")
+    word, place = F.shiftright("row", 6), (F.col("row") % 64).cast("int")
+    good = measured.select("row", "doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    bits = good.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+    marked = measured.withColumn("word", word).join(F.broadcast(bits), "word", "left").withColumn(
+        "good", F.when(F.getbit("bits", place) == 1, 1)
+    )
     tally = cut(
         marked.select("fold", "good", F.explode("buckets").alias("bucket"))
         .groupBy("bucket", "fold").agg(F.count("good").alias("good"), F.count(F.lit(1)).alias("raw")),
