@@ -52,3 +52,18 @@ def test_load_ids_are_distinct_and_go_file_by_file(spark):
     rows = with_load_ids(pending, 100).orderBy("id").collect()
     assert [r.id for r in rows] == list(range(100, 100 + 20_000))
     assert [(r.file_name, r._line) for r in rows] == sorted((r.file_name, r._line) for r in rows)
+
+
+def test_lines_of_whole_files_are_numbered_without_a_sort(spark):
+    """Made-up places of lines in two files; the same ids come out if a line is missing, by way of a sort."""
+    lines = spark.range(25_000).select(
+        F.lit(0).alias("_source"), F.lit("p").alias("_path"), F.lit(0).cast("long").alias("_split"), F.col("id").alias("_line"),
+        F.when(F.col("id") < 12_000, "b").otherwise("a").alias("file_name"),
+    )
+    whole, cut = with_load_ids(lines, 5), with_load_ids(lines.where("_line <> 3"), 5)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan(whole) and "row_number" in plan(cut)
+    ids = lambda df: [r._line for r in df.orderBy("id").collect()]
+    want = [*range(12_000, 25_000), *range(12_000)]
+    assert ids(whole) == want and ids(cut) == [n for n in want if n != 3]
+    assert whole.agg(F.min("id"), F.max("id")).first()[:] == (5, 25_004)
